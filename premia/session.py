@@ -14,11 +14,17 @@ from pyspark.sql import SparkSession
 WORKDIR_CONF = "spark.premia.workdir"
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "premia") -> SparkSession:
-    """A local session with adaptive execution and without the web UI."""
+def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "premia",
+                  driver_memory: str = "16g") -> SparkSession:
+    """A local session with adaptive execution and without the web UI.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    knob that matters (the 1g default is too small for forest training).
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
