@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from premia.functions import labels
 from premia.functions.numbers import category_cross, interaction
 from premia.operators.cleaning import exclude_values, impute_mode_lazy
+from premia.operators.materialize import materialize
 from premia.plans.policy_features import (
     COLLAPSED_POLICIES_SQL, DMY, POLICY_FEATURES_SQL, collapse_typed, load_policy_features, renewals_path,
 )
@@ -26,8 +27,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_policy_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed renewal table (copies removed), with invalid renewal dates written to a quarantine."""
-    valid, quarantine = ingest_renewals(_raw(spark, data_dir))
+    """Typed renewal table (copies removed), with invalid renewal dates written to a quarantine.
+
+    The de-duplicated lines are checkpointed once, so writing the table and
+    the quarantine does not repeat the de-duplication shuffle.
+    """
+    deduped = materialize(drop_redeliveries(_raw(spark, data_dir).select(*RAW_COLUMNS, *DELIVERY_KEY)))
+    valid, quarantine = split_valid_renewals(deduped)
     table, _ = write_ingested(valid, quarantine, run_dir(spark, "ingest_policy_renewals"))
     return spark.read.parquet(table)
 
