@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from premia.operators.smalltables import checked_broadcast, join_null_safe
+from premia.operators.smalltables import join_null_safe, small_or_none
 
 SMALL_GROUP = 100_000
 ACCURACY = 100_000
@@ -54,7 +54,14 @@ def exact_quantiles(
         F.percentile_approx("_v", lo_p, accuracy).alias("_lo"),
         F.percentile_approx("_v", hi_p, accuracy).alias("_hi"),
     )
-    stats = checked_broadcast(stats)
+    small_stats = small_or_none(stats)
+    if small_stats is not None:
+        sizes = [r["_n"] for r in small_stats.select("_n").collect()]
+        has_small = any(n <= small_group for n in sizes)
+        has_big = any(n > small_group for n in sizes)
+        stats = small_stats
+    else:
+        has_small = has_big = True
     targets = stats.select(
         *g, "_n",
         F.inline(F.arrays_zip(
@@ -71,24 +78,30 @@ def exact_quantiles(
     )
     is_small = F.col("_n") <= small_group
 
-    # Small groups: exact ranks over the whole (bounded) group.
-    small_vals = join_null_safe(vals, stats.where(is_small).select(*g), g)
-    ranked_small = small_vals.select(
-        *g, "_v", (F.row_number().over(Window.partitionBy(*g).orderBy("_v")) - 1).alias("_r"))
-    picks_small = _pick(join_null_safe(ranked_small, targets.where(is_small), g), g)
-
-    # Large groups: count below the bracket, rank only inside it.
-    vb = join_null_safe(vals, targets.where(~is_small), g)
-    below = vb.groupBy(*g, "_qi").agg(F.sum((F.col("_v") < F.col("_lo_v")).cast("long")).alias("_below"))
-    inside = vb.where((F.col("_v") >= F.col("_lo_v")) & (F.col("_v") <= F.col("_hi_v")))
-    inside = join_null_safe(inside, below, g + ["_qi"])
-    ranked_big = inside.select(
-        *g, "_v", "_qi", "_q", "_n", "_k0", "_k1", "_frac",
-        (F.col("_below") + F.row_number().over(Window.partitionBy(*g, "_qi").orderBy("_v")) - 1).alias("_r"),
-    )
-    picks_big = _pick(ranked_big, g)
-
-    out = picks_small.unionByName(picks_big)
+    parts = []
+    if has_small:
+        # Small groups: exact ranks over the whole (bounded) group.
+        small_vals = join_null_safe(vals, stats.where(is_small).select(*g), g)
+        ranked_small = small_vals.select(
+            *g, "_v", (F.row_number().over(Window.partitionBy(*g).orderBy("_v")) - 1).alias("_r"))
+        parts.append(_pick(join_null_safe(ranked_small, targets.where(is_small), g), g))
+    if has_big:
+        # Large groups: count below the bracket, rank only inside it.
+        vb = join_null_safe(vals, targets.where(~is_small), g)
+        below = vb.groupBy(*g, "_qi").agg(F.sum((F.col("_v") < F.col("_lo_v")).cast("long")).alias("_below"))
+        inside = vb.where((F.col("_v") >= F.col("_lo_v")) & (F.col("_v") <= F.col("_hi_v")))
+        inside = join_null_safe(inside, below, g + ["_qi"])
+        ranked_big = inside.select(
+            *g, "_v", "_qi", "_q", "_n", "_k0", "_k1", "_frac",
+            (F.col("_below") + F.row_number().over(Window.partitionBy(*g, "_qi").orderBy("_v")) - 1).alias("_r"),
+        )
+        parts.append(_pick(ranked_big, g))
+    if not parts:
+        parts.append(_pick(join_null_safe(vals.select(*g, "_v", F.lit(0).cast("long").alias("_r")),
+                                          targets, g), g))
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
     return out.select(*g, F.col("_q").alias("_quantile"), F.col("_value"), F.col("_n").alias("_count"))
 
 

@@ -26,8 +26,8 @@ def scope_importances(scope, name: str | None = None) -> list[tuple]:
 
 def feature_importances(spark: SparkSession, data_dir: str, rounds: int = tr.JOB_ROUNDS) -> DataFrame:
     """(scope, slot, slot_name, source, importance) for each segment model and the pooled model."""
-    scopes, _ = tr.segment_price_models(spark, data_dir, rounds)
-    pooled, _ = tr.pooled_price_model(spark, data_dir, rounds)
+    scopes = tr.segment_price_models(spark, data_dir, rounds)
+    pooled = tr.pooled_price_model(spark, data_dir, rounds)
     rows = [r for s in scopes for r in scope_importances(s)] + scope_importances(pooled, "pooled")
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)
 

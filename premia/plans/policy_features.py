@@ -16,7 +16,7 @@ from premia.functions.dates import year_diff
 from premia.functions.numbers import claims_rate
 from premia.operators.cleaning import impute_constant, impute_mean_lazy
 from premia.operators.history import latest_per_key
-from premia.operators.materialize import materialize
+from premia.operators.materialize import materialize, stored_table
 from premia.presets import POLICY_FEATURE_COLUMNS
 from premia.sources.renewals import RAW_COLUMNS, drop_redeliveries, split_valid_renewals
 
@@ -68,6 +68,22 @@ def derive_policy_columns(collapsed: DataFrame) -> DataFrame:
     )
 
 
+def unimputed_policy_features(raw: DataFrame) -> DataFrame:
+    """The policy modelling table before gap filling (Length and Type_fuel keep their gaps)."""
+    wanted = [c for c, _ in POLICY_FEATURE_COLUMNS]
+    derived_names = ("ID", "Years_on_road", "Age", "Years_driving", "Contract_year", "Years_on_policy", "accidents")
+    needed = ["Date_last_renewal", "Date_start_contract", "Date_birth", "Date_driving_licence",
+              "Year_matriculation", "source_file", "line_no"] + [c for c in wanted if c not in derived_names]
+    derived = derive_policy_columns(collapse_typed(kept_renewals(raw), sorted(set(needed) - {"ID"})))
+    table = derived.select(*[F.col(c).cast(t).alias(c) for c, t in POLICY_FEATURE_COLUMNS])
+    return impute_constant(table, "Distribution_channel", "nan")
+
+
+def fill_policy_gaps(table: DataFrame) -> DataFrame:
+    """Length by its mean over all policies, missing fuel as 'Unknown'."""
+    return impute_constant(impute_mean_lazy(table, "Length"), "Type_fuel", "Unknown")
+
+
 def policy_features(raw: DataFrame, impute: bool = True, checkpoint: bool = False) -> DataFrame:
     """The policy modelling table: one row per ID, columns as in POLICY_FEATURE_COLUMNS.
 
@@ -76,27 +92,26 @@ def policy_features(raw: DataFrame, impute: bool = True, checkpoint: bool = Fals
     table is written to the checkpoint folder before the Length mean is taken,
     so the de-duplication and collapse shuffles run once instead of twice.
     """
-    wanted = [c for c, _ in POLICY_FEATURE_COLUMNS]
-    needed = ["Date_last_renewal", "Date_start_contract", "Date_birth", "Date_driving_licence",
-              "Year_matriculation"] + [c for c in wanted if c not in ("ID", "Years_on_road", "Age",
-              "Years_driving", "Contract_year", "Years_on_policy", "accidents")]
-    needed += ["source_file", "line_no"]
-    kept = kept_renewals(raw)
-    derived = derive_policy_columns(collapse_typed(kept, sorted(set(needed) - {"ID"})))
-    table = derived.select(*[F.col(c).cast(t).alias(c) for c, t in POLICY_FEATURE_COLUMNS])
-    table = impute_constant(table, "Distribution_channel", "nan")
+    table = unimputed_policy_features(raw)
     if checkpoint:
         table = materialize(table)
-    if impute:
-        table = impute_mean_lazy(table, "Length")
-        table = impute_constant(table, "Type_fuel", "Unknown")
-    return table
+    return fill_policy_gaps(table) if impute else table
 
 
 def load_policy_features(spark: SparkSession, data_dir: str, impute: bool = True,
                          checkpoint: bool = True) -> DataFrame:
-    """Policy modelling table built from ``<data_dir>/policy_renewals.parquet``."""
-    return policy_features(spark.read.parquet(renewals_path(data_dir)), impute=impute, checkpoint=checkpoint)
+    """Policy modelling table built from ``<data_dir>/policy_renewals.parquet``.
+
+    With ``checkpoint`` (the default for jobs) the table before gap filling is
+    stored once per input snapshot in the work folder and read by every later
+    job; the gap filling is a cheap projection over the stored copy.
+    """
+    raw_path = renewals_path(data_dir)
+    if not checkpoint:
+        return policy_features(spark.read.parquet(raw_path), impute=impute)
+    base = stored_table(spark, "policy_features", [raw_path],
+                        lambda: unimputed_policy_features(spark.read.parquet(raw_path)))
+    return fill_policy_gaps(base) if impute else base
 
 
 # Reference SQL (DuckDB) for the kept renewals and collapsed policies.

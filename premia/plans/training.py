@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from premia.functions.labels import SEGMENT_NAMES, segment_name
 from premia.operators import metrics as M
 from premia.operators.explore import with_overall
-from premia.operators.materialize import materialize
+from premia.operators.materialize import stored_table
 from premia.operators.preprocess import Preprocessor
 from premia.operators.split import holdout_split
 from premia.operators.trees import Scope, fit_scopes, with_rounds
@@ -46,9 +46,13 @@ def labelled_policies(spark: SparkSession, data_dir: str, impute: bool = True) -
     return load_policy_features(spark, data_dir, impute=impute).where(F.col("Premium").isNotNull())
 
 
-def split_policies(rows: DataFrame, by: str | None, seed: int = 42) -> DataFrame:
-    """Rows with ``is_test``; written to the checkpoint folder so every fit re-reads it cheaply."""
-    return materialize(holdout_split(rows, "ID", 0.2, seed, by))
+def policy_split(spark: SparkSession, data_dir: str, by: str | None, impute: bool = True,
+                 seed: int = 42) -> DataFrame:
+    """Labelled policies with ``is_test``, stored once per input snapshot, split and seed."""
+    return stored_table(
+        spark, "policy_split", [renewals_path(data_dir)],
+        lambda: holdout_split(labelled_policies(spark, data_dir, impute=impute), "ID", 0.2, seed, by),
+        variant=f"-{by or 'all'}-{seed}-{'filled' if impute else 'gaps'}")
 
 
 def _model_root(spark: SparkSession, data_dir: str, name: str, settings) -> str:
@@ -116,27 +120,22 @@ def _test_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("is_test")).withColumn("y", F.col("Premium"))
 
 
-def segment_price_models(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> tuple[list[Scope], DataFrame]:
-    """Per-segment boosted models (trained once per input and budget, then loaded) and the split."""
+def segment_price_models(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> list[Scope]:
+    """Per-segment boosted models, trained once per input snapshot and budget, then loaded."""
     params = with_rounds(SEGMENT_BOOSTING, rounds)
-    split = split_policies(labelled_policies(spark, data_dir), SEGMENT)
     root = _model_root(spark, data_dir, "segment_boosted", params)
-    if path_exists(spark, f"{root}/manifest"):
-        return load_scopes(spark, root), split
-    scopes = fit_segment_scopes(split, params)
-    save_scopes(spark, scopes, root)
-    return load_scopes(spark, root), split
+    if not path_exists(spark, f"{root}/manifest"):
+        save_scopes(spark, fit_segment_scopes(policy_split(spark, data_dir, SEGMENT), params), root)
+    return load_scopes(spark, root)
 
 
-def pooled_price_model(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> tuple[Scope, DataFrame]:
+def pooled_price_model(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> Scope:
+    """The pooled boosted model (segment as a feature), trained once per input snapshot and budget."""
     params = with_rounds(POOLED_BOOSTING, rounds)
-    split = split_policies(labelled_policies(spark, data_dir), None)
     root = _model_root(spark, data_dir, "pooled_boosted", params)
-    if path_exists(spark, f"{root}/manifest"):
-        return load_scopes(spark, root)[0], split
-    scope = fit_pooled_scope(split, params)
-    save_scopes(spark, [scope], root)
-    return load_scopes(spark, root)[0], split
+    if not path_exists(spark, f"{root}/manifest"):
+        save_scopes(spark, [fit_pooled_scope(policy_split(spark, data_dir, None), params)], root)
+    return load_scopes(spark, root)[0]
 
 
 def _write_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
@@ -147,7 +146,8 @@ def _write_report(spark: SparkSession, name: str, report: DataFrame) -> DataFram
 
 def train_segment_price_models(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> DataFrame:
     """Per segment: preprocessor + boosted model (rate 0.01, depth 6, child weight 5), saved; test metrics."""
-    scopes, split = segment_price_models(spark, data_dir, rounds)
+    scopes = segment_price_models(spark, data_dir, rounds)
+    split = policy_split(spark, data_dir, SEGMENT)
     scored = score_by_scope(scopes, _test_rows(split), ["ID", SEGMENT, "y"])
     report = holdout_report(split, scored, named=False)
     return _write_report(spark, "train_segment_price_models", report)
@@ -155,13 +155,14 @@ def train_segment_price_models(spark: SparkSession, data_dir: str, rounds: int =
 
 def train_pooled_price_model(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> DataFrame:
     """One boosted model with the segment as a feature; test metrics per segment and 'All'."""
-    scope, split = pooled_price_model(spark, data_dir, rounds)
+    scope = pooled_price_model(spark, data_dir, rounds)
+    split = policy_split(spark, data_dir, None)
     scored = scope.score(_test_rows(split), ["ID", SEGMENT, "y"])
     return holdout_report(split, scored)
 
 
 def _pooled_job(spark, data_dir, name, params, with_segment=True, impute=True, two_sided=False, save=False):
-    split = split_policies(labelled_policies(spark, data_dir, impute=impute), None)
+    split = policy_split(spark, data_dir, None, impute)
     scope = fit_pooled_scope(split, params, with_segment=with_segment, two_sided=two_sided)
     if save:
         save_scopes(spark, [scope], run_dir(spark, name) + "/models")
@@ -170,7 +171,7 @@ def _pooled_job(spark, data_dir, name, params, with_segment=True, impute=True, t
 
 
 def _segment_job(spark, data_dir, name, params, save=False):
-    split = split_policies(labelled_policies(spark, data_dir), SEGMENT)
+    split = policy_split(spark, data_dir, SEGMENT)
     scopes = fit_segment_scopes(split, params)
     if save:
         save_scopes(spark, scopes, run_dir(spark, name) + "/models")
@@ -195,7 +196,7 @@ def fit_boosted_default_preset(spark: SparkSession, data_dir: str, rounds: int =
 def leaf_limited_pooled(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS):
     """Pooled leaf-limited model (trained once per input and budget, then loaded) and its split."""
     params = with_rounds(LEAF_LIMITED_BOOSTING, rounds)
-    split = split_policies(labelled_policies(spark, data_dir), None)
+    split = policy_split(spark, data_dir, None)
     root = _model_root(spark, data_dir, "leaf_limited_pooled", params)
     if not path_exists(spark, f"{root}/manifest"):
         save_scopes(spark, [fit_pooled_scope(split, params)], root)
@@ -204,7 +205,7 @@ def leaf_limited_pooled(spark: SparkSession, data_dir: str, rounds: int = JOB_RO
 
 def leaf_limited_by_segment(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS):
     params = with_rounds(LEAF_LIMITED_BOOSTING, rounds)
-    split = split_policies(labelled_policies(spark, data_dir), SEGMENT)
+    split = policy_split(spark, data_dir, SEGMENT)
     root = _model_root(spark, data_dir, "leaf_limited_segment", params)
     if not path_exists(spark, f"{root}/manifest"):
         save_scopes(spark, fit_segment_scopes(split, params), root)
@@ -238,7 +239,7 @@ def fit_forest_by_segment(spark: SparkSession, data_dir: str, trees: int = JOB_T
 
 def predict_by_segment(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> DataFrame:
     """Every policy scored by its own segment's saved preprocessor and model (NULL when it has none)."""
-    scopes, _ = segment_price_models(spark, data_dir, rounds)
+    scopes = segment_price_models(spark, data_dir, rounds)
     rows = load_policy_features(spark, data_dir).select(
         "ID", SEGMENT, "Premium", *POLICY_NUMERICS, *POLICY_CATEGORICALS)
     keep = ["ID", SEGMENT, "Premium"]

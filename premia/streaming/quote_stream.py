@@ -62,7 +62,7 @@ def read_priced(spark: SparkSession, out: str) -> DataFrame:
 def price_quote_stream(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None,
                        rounds: int = tr.JOB_ROUNDS) -> DataFrame:
     """Run the pricing stream over the quote requests until caught up; return the priced table."""
-    scopes, _ = tr.segment_price_models(spark, data_dir, rounds)
+    scopes = tr.segment_price_models(spark, data_dir, rounds)
     base = run_dir(spark, "price_quote_stream")
     query = start_quote_pricing(spark, f"{data_dir}/quote_requests.parquet", scopes, f"{base}/priced",
                                 f"{base}/checkpoint", as_of)

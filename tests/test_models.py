@@ -33,7 +33,8 @@ def _mean_baseline(split, by):
 
 def test_segment_models_beat_training_mean_and_reload(spark):
     report = training.train_segment_price_models(spark, data_dir(SF), rounds=ROUNDS).toPandas()
-    scopes, split = training.segment_price_models(spark, data_dir(SF), ROUNDS)
+    scopes = training.segment_price_models(spark, data_dir(SF), ROUNDS)
+    split = training.policy_split(spark, data_dir(SF), SEGMENT)
     base = _mean_baseline(split, SEGMENT)
     for r in report.itertuples():
         assert r.mse < base[r.Type_risk]
@@ -49,7 +50,7 @@ def test_segment_models_beat_training_mean_and_reload(spark):
 
 
 def test_routed_scoring_equals_each_segment_alone(spark):
-    scopes, _ = training.segment_price_models(spark, data_dir(SF), ROUNDS)
+    scopes = training.segment_price_models(spark, data_dir(SF), ROUNDS)
     routed = training.predict_by_segment(spark, data_dir(SF), rounds=ROUNDS)
     from premia.plans.policy_features import load_policy_features
     f = load_policy_features(spark, data_dir(SF))
@@ -137,7 +138,7 @@ def test_pricing_edge_cases(spark):
 
 def test_stream_equals_batch_across_restart(spark):
     src = data_dir(SF) + "/quote_requests.parquet"
-    scopes, _ = training.segment_price_models(spark, data_dir(SF), ROUNDS)
+    scopes = training.segment_price_models(spark, data_dir(SF), ROUNDS)
     batch = spark_pdf(pricing.price_features(
         scopes, quote_features(__import__("premia.plans.quote_features", fromlist=["load_quotes"]).load_quotes(
             spark, data_dir(SF)), "2024-05-15")))
