@@ -117,9 +117,11 @@ def density_curve(df: DataFrame, value: str, group: str, points: int = 200, bins
     """Gaussian kernel density on ``points`` grid points from min to max, scaled to histogram counts.
 
     Bandwidth: sample standard deviation * n^(-1/5).  Only groups with at least
-    two distinct values.  Equal values are aggregated first, then each distinct
-    value adds its contribution to every grid point; partial sums combine
-    map-side, so no (value, grid point) pairs are ever shuffled.
+    two distinct values.  Equal values are aggregated first; then one hash
+    aggregation keeps a running sum per grid point (``points`` sum columns), so
+    each distinct value updates every grid point in place and nothing is
+    exploded into (value, grid point) rows or shuffled beyond one partial row
+    per group and task.
     """
     b = _bounds(df, value, group).where(F.col("_nd") >= 2).select(
         group, "_min", "_max", "_n",
@@ -128,17 +130,18 @@ def density_curve(df: DataFrame, value: str, group: str, points: int = 200, bins
     counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     j = join_null_safe(counted, b, [group])
     step = (F.col("_max") - F.col("_min")) / (points - 1)
+    sums = [
+        F.sum(F.col("_c") * F.exp(-0.5 * F.pow((F.col("_min") + F.lit(i) * step - F.col(value)) / F.col("_h"), 2)))
+        .alias(f"_s{i}") for i in range(points)
+    ]
+    wide = j.groupBy(group, "_min", "_max", "_h").agg(*sums)
+    per_point = wide.select(group, "_min", "_max", "_h",
+                            F.posexplode(F.array(*[F.col(f"_s{i}") for i in range(points)])).alias("point", "_s"))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    contrib = F.transform(
-        F.sequence(F.lit(0), F.lit(points - 1)),
-        lambda i: F.col("_c") * F.exp(-0.5 * F.pow((F.col("_min") + i * step - F.col(value)) / F.col("_h"), 2)),
-    )
-    per_point = j.select(group, "_min", "_max", "_h", F.posexplode(contrib).alias("point", "_k"))
-    sums = per_point.groupBy(group, "point", "_min", "_max", "_h").agg(F.sum("_k").alias("_s"))
     x = F.when(F.col("point") == points - 1, F.col("_max")).otherwise(
         F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / (points - 1))
     y = F.col("_s") * F.lit(norm) / F.col("_h") * (F.col("_max") - F.col("_min")) / bins
-    return sums.select(group, F.col("point").cast("int").alias("point"), x.alias("x"), y.alias("y"))
+    return per_point.select(group, F.col("point").cast("int").alias("point"), x.alias("x"), y.alias("y"))
 
 
 def distribution_by_category(df: DataFrame, value: str, group: str, cats: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ Models are written with Spark ML's own writers and read back with its readers.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +29,15 @@ def save_scopes(spark: SparkSession, scopes: list[Scope], root: str) -> None:
 
 
 def load_scopes(spark: SparkSession, root: str) -> list[Scope]:
-    scopes = []
-    for r in spark.read.parquet(f"{root}/manifest").collect():
-        scopes.append(Scope(r.scope, PreprocessorModel.load(r.preprocessor), model_class(r.family).load(r.model),
-                            r.family, r.two_sided))
+    """All scopes listed in the manifest, read concurrently (each read is a few small Spark jobs)."""
+    entries = spark.read.parquet(f"{root}/manifest").collect()
+
+    def one(r):
+        return Scope(r.scope, PreprocessorModel.load(r.preprocessor), model_class(r.family).load(r.model),
+                     r.family, r.two_sided)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(entries)))) as pool:
+        scopes = list(pool.map(one, entries))
     return sorted(scopes, key=lambda s: s.name)
 
 
