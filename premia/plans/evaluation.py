@@ -18,7 +18,7 @@ from premia.plans.policy_features import POLICY_FEATURES_SQL, load_policy_featur
 
 
 def tariff(value_vehicle, power):
-    """The reference tariff: 150 + 0.005 * vehicle value + horsepower."""
+    """A transparent benchmark tariff: 150 + 0.005 * vehicle value + horsepower."""
     return F.lit(150.0) + F.lit(0.005) * value_vehicle + power
 
 
@@ -89,7 +89,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model", "segment", "n", "mse", "mae", "hit10", F.row_number().over(w).cast("int").alias("rank"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB) of the jobs above; the tests compare both.
 _SEG = """CASE Type_risk WHEN 1 THEN 'Motorbike' WHEN 2 THEN 'Van' WHEN 3 THEN 'Passenger Car'
   WHEN 4 THEN 'Agricultural Vehicle' ELSE CAST(Type_risk AS VARCHAR) END"""
 _SCORED = f"""features AS ({POLICY_FEATURES_SQL}),

@@ -114,7 +114,7 @@ def load_policy_features(spark: SparkSession, data_dir: str, impute: bool = True
     return fill_policy_gaps(base) if impute else base
 
 
-# Reference SQL (DuckDB) for the kept renewals and collapsed policies.
+# Equivalent SQL (DuckDB) of the kept renewals and collapsed policies; the tests compare both.
 DMY = "CASE WHEN regexp_matches({c}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') THEN try_strptime({c}, '%d/%m/%Y')::DATE END"
 COLLAPSED_POLICIES_SQL = f"""
 WITH d AS (

@@ -96,7 +96,7 @@ def decode_policy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent SQL (DuckDB) of the jobs above; the tests compare both.
 _DEDUP = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY ID) AS _rn
   FROM policy_renewals) WHERE _rn = 1"""
 INGEST_POLICY_RENEWALS_SQL = f"""

@@ -86,7 +86,7 @@ def epoch_batches(spark: SparkSession, data_dir: str, epochs: int = 10, shards:
     return assign_batches(load_policy_features(spark, data_dir), "ID", epochs, shards, size, seed)
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB) of the jobs above; the tests compare both.
 _STD = " UNION ALL ".join(
     f"SELECT ID, '{c}' AS feature, ({c} - avg({c}) OVER ()) / CASE WHEN coalesce(stddev_pop({c}) OVER (), 0) = 0 "
     f"THEN 1 ELSE stddev_pop({c}) OVER () END AS value FROM features" for c in POLICY_NUMERICS)

@@ -1,4 +1,4 @@
-"""Shared test helpers: data folders and comparison against DuckDB reference SQL."""
+"""Shared test helpers: data folders and comparison against equivalent DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_equivalent_sql(spark, folder, job, sql):
     same_rows(spark_pdf(job(spark, data_dir(folder))), duck(sql, data_dir(folder)))
 
 

@@ -18,11 +18,11 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_equivalent_sql(spark, folder, job, sql):
     same_rows(spark_pdf(job(spark, data_dir(folder))), duck(sql, data_dir(folder)), rel=1e-7)
 
 
-def test_summary_matches_published_shape(spark):
+def test_summary_all_row_totals_segments(spark):
     rows = {r.segment: r for r in ex.premium_summary_by_segment(spark, data_dir("sf0.01")).collect()}
     assert "All" in rows
     assert rows["All"].n == sum(r.n for k, r in rows.items() if k != "All")

@@ -12,7 +12,7 @@ from tests.helpers import data_dir, duck, same_rows, spark_pdf
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_policy_features_match_reference_sql(spark, folder):
+def test_policy_features_match_equivalent_sql(spark, folder):
     got = spark_pdf(load_policy_features(spark, data_dir(folder)))
     want = duck(POLICY_FEATURES_SQL, data_dir(folder))
     same_rows(got, want)
@@ -89,7 +89,7 @@ def test_collapse_independent_of_partitioning(spark):
     same_rows(a, b)
 
 
-def test_collapse_reference_sql_counts(spark):
+def test_collapse_equivalent_sql_counts(spark):
     got = collapsed_policies(spark.read.parquet(data_dir("odd") + "/policy_renewals.parquet"))
     want = duck(COLLAPSED_POLICIES_SQL, data_dir("odd"))
     assert got.count() == len(want)
