@@ -84,6 +84,38 @@ def risk_door_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("ID", category_cross("Type_risk", "N_doors").alias("combined"))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined renewal lines per delivery file and reason, to chase bad deliveries at their source.
+
+    Copies of a line count once, as in ingestion.  The grouping keys are few
+    (files x reasons), so the partial aggregate before the shuffle carries
+    almost nothing whatever the table size.
+    """
+    _, held = ingest_renewals(_raw(spark, data_dir))
+    return held.groupBy("source_file", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.countDistinct("ID").alias("n_policies"),
+    )
+
+
+def premium_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean premium per renewal month and distribution channel, to watch pricing drift between deliveries.
+
+    Every kept renewal line counts (copies once); lines without a premium
+    count in ``n_renewals`` but not in the mean.  A fleet policy with a large
+    share of all lines is combined map-side like any other row.
+    """
+    valid, _ = ingest_renewals(_raw(spark, data_dir).select(*RAW_COLUMNS, *DELIVERY_KEY))
+    month = F.trunc(F.col("Date_last_renewal"), "month").alias("renewal_month")
+    return valid.groupBy(month, "Distribution_channel").agg(
+        F.count(F.lit(1)).alias("n_renewals"),
+        F.count("Premium").alias("n_priced"),
+        F.avg("Premium").alias("mean_premium"),
+        F.min("Premium").alias("min_premium"),
+        F.max("Premium").alias("max_premium"),
+    )
+
+
 def decode_policy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable labels for each policy's segment, drivers, channel and payment codes."""
     f = load_policy_features(spark, data_dir)
@@ -151,3 +183,20 @@ SELECT ID,
   CASE WHEN Payment = 0 THEN 'Annual' WHEN Payment = 1 THEN 'Half-yearly administrative' END AS payment
 FROM f
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH d AS ({_DEDUP})
+SELECT source_file,
+  CASE WHEN Date_last_renewal IS NULL THEN 'missing renewal date' ELSE 'invalid renewal date' END AS reason,
+  count(*) AS n_lines, count(DISTINCT ID) AS n_policies
+FROM d WHERE {DMY.format(c="Date_last_renewal")} IS NULL
+GROUP BY ALL
+"""
+
+PREMIUM_DRIFT_BY_MONTH_SQL = f"""
+WITH i AS ({INGEST_POLICY_RENEWALS_SQL})
+SELECT date_trunc('month', Date_last_renewal)::DATE AS renewal_month, Distribution_channel,
+  count(*) AS n_renewals, count(Premium) AS n_priced, avg(Premium) AS mean_premium,
+  min(Premium) AS min_premium, max(Premium) AS max_premium
+FROM i GROUP BY ALL
+"""

@@ -129,3 +129,61 @@ SELECT * FROM nums UNION ALL SELECT * FROM cats
 HOLDOUT_SPLIT_COUNTS_SQL = f"""
 WITH features AS ({POLICY_FEATURES_SQL}) SELECT count(*) AS n, CAST(ceil(0.2 * count(*)) AS BIGINT) AS n_test FROM features
 """
+
+# Per-segment preprocessors: the same statistics and vocabularies, partitioned by segment.
+_SEG_FEATURES = f"SELECT * FROM ({POLICY_FEATURES_SQL}) WHERE Type_risk IS NOT NULL"
+_SEG_NUMS = " UNION ALL ".join(
+    f"SELECT Type_risk, ID, {i} AS slot, ({c} - avg({c}) OVER w) / CASE WHEN coalesce(stddev_pop({c}) OVER w, 0) = 0 "
+    f"THEN 1 ELSE stddev_pop({c}) OVER w END AS value FROM features WINDOW w AS (PARTITION BY Type_risk)"
+    for i, c in enumerate(POLICY_NUMERICS))
+_SEG_VOCAB = " UNION ALL ".join(
+    f"SELECT DISTINCT Type_risk, '{c}' AS feature, CAST({c} AS VARCHAR) AS value, "
+    f"{'CAST(' + c + ' AS DOUBLE)' if c in _INT_CATS else 'NULL::DOUBLE'} AS num FROM features"
+    for c in POLICY_CATEGORICALS)
+_SEG_VALS = " UNION ALL ".join(
+    f"SELECT Type_risk, ID, '{c}' AS feature, CAST({c} AS VARCHAR) AS v FROM features" for c in POLICY_CATEGORICALS)
+_SEG_SLOTS = f"""
+vocab AS ({_SEG_VOCAB}),
+vslots AS (
+  SELECT Type_risk, feature, value,
+    row_number() OVER (PARTITION BY Type_risk, feature ORDER BY value IS NULL, num, value COLLATE "binary") - 1 AS pos,
+    CASE feature {" ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(POLICY_CATEGORICALS))} END AS fpos
+  FROM vocab),
+offs AS (SELECT Type_risk, feature, fpos, count(*) AS w FROM vslots GROUP BY Type_risk, feature, fpos),
+base AS (SELECT Type_risk, feature, 16 + coalesce(sum(w) OVER (PARTITION BY Type_risk ORDER BY fpos
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start FROM offs)
+"""
+FIT_PREPROCESSOR_BY_SEGMENT_SQL = f"""
+WITH features AS ({_SEG_FEATURES}), {_SEG_SLOTS},
+nums AS ({_SEG_NUMS}),
+vals AS ({_SEG_VALS}),
+cats AS (
+  SELECT vals.Type_risk, vals.ID, CAST(base.start + vslots.pos AS INTEGER) AS slot,
+    CASE WHEN vals.v IS NOT DISTINCT FROM vslots.value THEN 1.0 ELSE 0.0 END AS value
+  FROM vals JOIN vslots ON vals.Type_risk = vslots.Type_risk AND vals.feature = vslots.feature
+  JOIN base ON base.Type_risk = vslots.Type_risk AND base.feature = vslots.feature)
+SELECT Type_risk, ID, CAST(slot AS INTEGER) AS slot, value FROM nums UNION ALL SELECT * FROM cats
+"""
+
+_NUMERIC_NAMES = " UNION ALL ".join(f"SELECT {i} AS slot, '{c}' AS slot_name, '{c}' AS source"
+                                    for i, c in enumerate(POLICY_NUMERICS))
+FEATURE_SLOT_NAMES_SQL = f"""
+WITH features AS ({POLICY_FEATURES_SQL}),
+pooled AS (SELECT 'All' AS scope, * FROM ({_NUMERIC_NAMES})),
+seg AS (SELECT DISTINCT CAST(Type_risk AS VARCHAR) AS scope FROM features WHERE Type_risk IS NOT NULL),
+segnums AS (SELECT seg.scope, n.* FROM seg, ({_NUMERIC_NAMES}) n),
+pooled_cats AS (
+  WITH {_SLOTS}
+  SELECT 'All' AS scope, CAST(base.start + vslots.pos AS INTEGER) AS slot,
+    vslots.feature || '_' || coalesce(vslots.value, 'null') AS slot_name, vslots.feature AS source
+  FROM vslots JOIN base ON base.feature = vslots.feature),
+seg_cats AS (
+  WITH features AS ({_SEG_FEATURES}), {_SEG_SLOTS}
+  SELECT CAST(vslots.Type_risk AS VARCHAR) AS scope, CAST(base.start + vslots.pos AS INTEGER) AS slot,
+    vslots.feature || '_' || coalesce(vslots.value, 'null') AS slot_name, vslots.feature AS source
+  FROM vslots JOIN base ON base.Type_risk = vslots.Type_risk AND base.feature = vslots.feature)
+SELECT scope, CAST(slot AS INTEGER) AS slot, slot_name, source FROM pooled
+UNION ALL SELECT scope, CAST(slot AS INTEGER), slot_name, source FROM segnums
+UNION ALL SELECT * FROM pooled_cats
+UNION ALL SELECT * FROM seg_cats
+"""

@@ -12,6 +12,8 @@ CASES = [
     (pj.age_driving_interaction, pj.AGE_DRIVING_INTERACTION_SQL),
     (pj.risk_door_cross, pj.RISK_DOOR_CROSS_SQL),
     (pj.decode_policy_labels, pj.DECODE_POLICY_LABELS_SQL),
+    (pj.quarantine_summary, pj.QUARANTINE_SUMMARY_SQL),
+    (pj.premium_drift_by_month, pj.PREMIUM_DRIFT_BY_MONTH_SQL),
 ]
 
 

@@ -12,6 +12,8 @@ CASES = [
     (pp.standardize_policy_numerics, pp.STANDARDIZE_POLICY_NUMERICS_SQL),
     (pp.one_hot_policy_categoricals, pp.ONE_HOT_POLICY_CATEGORICALS_SQL),
     (pp.fit_policy_preprocessor, pp.FIT_POLICY_PREPROCESSOR_SQL),
+    (pp.fit_preprocessor_by_segment, pp.FIT_PREPROCESSOR_BY_SEGMENT_SQL),
+    (pp.feature_slot_names, pp.FEATURE_SLOT_NAMES_SQL),
 ]
 
 
