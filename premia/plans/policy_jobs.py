@@ -18,7 +18,8 @@ from premia.plans.policy_features import (
 )
 from premia.session import run_dir
 from premia.sources.renewals import (
-    DELIVERY_KEY, RAW_COLUMNS, drop_redeliveries, ingest_renewals, split_valid_renewals, write_ingested,
+    DELIVERY_KEY, RAW_COLUMNS, drop_redeliveries, ingest_renewals, quarantine_rows, renewal_date_ok,
+    split_valid_renewals, write_ingested,
 )
 
 
@@ -91,7 +92,10 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     (files x reasons), so the partial aggregate before the shuffle carries
     almost nothing whatever the table size.
     """
-    _, held = ingest_renewals(_raw(spark, data_dir))
+    # Copies of a line are identical, so either all of them are quarantined or
+    # none: filtering before the de-duplication shuffles only the bad lines.
+    raw = _raw(spark, data_dir).select("source_file", "line_no", "ID", "Date_last_renewal")
+    held = quarantine_rows(drop_redeliveries(raw.where(~renewal_date_ok())))
     return held.groupBy("source_file", "reason").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("ID").alias("n_policies"),

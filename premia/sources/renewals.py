@@ -8,7 +8,7 @@ a quarantine table rather than silently dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,19 +97,24 @@ def split_valid_renewals(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Works on de-duplicated delivered rows.  Both parts come from one scan.
     """
-    renewal = parse_date_dmy(F.col("Date_last_renewal"))
-    flagged = df.withColumn("_renewal_ok", renewal.isNotNull())
+    flagged = df.withColumn("_renewal_ok", renewal_date_ok())
     valid = typed_renewals(flagged.where("_renewal_ok")).drop("_renewal_ok")
-    quarantine = (
-        flagged.where(~F.col("_renewal_ok"))
-        .select(
-            "source_file", "line_no", "ID",
-            F.col("Date_last_renewal").alias("raw_Date_last_renewal"),
-            F.when(F.col("Date_last_renewal").isNull(), "missing renewal date")
-            .otherwise("invalid renewal date").alias("reason"),
-        )
+    return valid, quarantine_rows(flagged.where(~F.col("_renewal_ok")))
+
+
+def renewal_date_ok() -> Column:
+    """True where the delivered renewal date is a real day/month/year date."""
+    return parse_date_dmy(F.col("Date_last_renewal")).isNotNull()
+
+
+def quarantine_rows(df: DataFrame) -> DataFrame:
+    """Quarantine layout of rows already known to lack a valid renewal date: raw text and a reason."""
+    return df.select(
+        "source_file", "line_no", "ID",
+        F.col("Date_last_renewal").alias("raw_Date_last_renewal"),
+        F.when(F.col("Date_last_renewal").isNull(), "missing renewal date")
+        .otherwise("invalid renewal date").alias("reason"),
     )
-    return valid, quarantine
 
 
 def ingest_renewals(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
