@@ -117,11 +117,13 @@ def density_curve(df: DataFrame, value: str, group: str, points: int = 200, bins
     """Gaussian kernel density on ``points`` grid points from min to max, scaled to histogram counts.
 
     Bandwidth: sample standard deviation * n^(-1/5).  Only groups with at least
-    two distinct values.  Equal values are aggregated first; then one hash
-    aggregation keeps a running sum per grid point (``points`` sum columns), so
-    each distinct value updates every grid point in place and nothing is
-    exploded into (value, grid point) rows or shuffled beyond one partial row
-    per group and task.
+    two distinct values.  Equal values are aggregated first; each distinct
+    value is then paired with the grid points inside the scan's generated code
+    and summed per (group, point) by a hash aggregation that combines map-side,
+    so a task ships at most ``points`` partial rows per group and the pairs are
+    never materialised or shuffled.  (One running sum per point in a single
+    wide aggregate would be equivalent, but its generated method is too large
+    for the JIT and runs several times slower.)
     """
     b = _bounds(df, value, group).where(F.col("_nd") >= 2).select(
         group, "_min", "_max", "_n",
@@ -130,13 +132,11 @@ def density_curve(df: DataFrame, value: str, group: str, points: int = 200, bins
     counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     j = join_null_safe(counted, b, [group])
     step = (F.col("_max") - F.col("_min")) / (points - 1)
-    sums = [
-        F.sum(F.col("_c") * F.exp(-0.5 * F.pow((F.col("_min") + F.lit(i) * step - F.col(value)) / F.col("_h"), 2)))
-        .alias(f"_s{i}") for i in range(points)
-    ]
-    wide = j.groupBy(group, "_min", "_max", "_h").agg(*sums)
-    per_point = wide.select(group, "_min", "_max", "_h",
-                            F.posexplode(F.array(*[F.col(f"_s{i}") for i in range(points)])).alias("point", "_s"))
+    paired = j.select(group, "_min", "_max", "_h", value, "_c",
+                      F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    grid = F.col("_min") + F.col("point") * step
+    per_point = paired.groupBy(group, "_min", "_max", "_h", "point").agg(
+        F.sum(F.col("_c") * F.exp(-0.5 * F.pow((grid - F.col(value)) / F.col("_h"), 2))).alias("_s"))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     x = F.when(F.col("point") == points - 1, F.col("_max")).otherwise(
         F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / (points - 1))
