@@ -57,12 +57,22 @@ def epoch_batches(df: DataFrame, key: str, epochs: int = 10, shards: int = 8, si
     """One row per key and epoch: its shard (fixed), its position in a seeded per-epoch order, its batch.
 
     A shard is the unit one training task works through, so ``shards`` should
-    grow with the data to keep each shard within a task's memory.
+    grow with the data to keep each shard within a task's memory.  Positions
+    are numbered without ranking a whole (epoch, shard) in one task: keys are
+    bucketed by the top bits of their per-epoch order hash (order-preserving),
+    bucket counts give each bucket its offset, and keys are ranked only within
+    their bucket.
     """
     base = df.select(key, F.pmod(key_hash(key, seed), F.lit(shards)).cast("int").alias("shard"))
     per_epoch = base.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    order = F.xxhash64(F.lit(seed), F.col("epoch"), F.col(key))
-    w = Window.partitionBy("epoch", "shard").orderBy(order, F.col(key))
-    positioned = per_epoch.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-    return positioned.select(key, F.col("epoch").cast("int").alias("epoch"), "shard", (F.col("position") / size).cast("int").alias("batch"),
-                             "position")
+    keyed = per_epoch.withColumn("_o", F.xxhash64(F.lit(seed), F.col("epoch"), F.col(key)))
+    keyed = keyed.withColumn("_b", F.shiftright(F.col("_o"), 64 - BUCKET_BITS))
+    g = ["epoch", "shard"]
+    counts = keyed.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    w_before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = checked_broadcast(counts.select(*g, "_b", F.coalesce(F.sum("_c").over(w_before), F.lit(0)).alias("_before")))
+    j = keyed.join(counts, g + ["_b"])
+    rank = F.row_number().over(Window.partitionBy(*g, "_b").orderBy("_o", F.col(key)))
+    positioned = j.withColumn("position", (F.col("_before") + rank - 1).cast("int"))
+    return positioned.select(key, F.col("epoch").cast("int").alias("epoch"), "shard",
+                             (F.col("position") / size).cast("int").alias("batch"), "position")
