@@ -63,6 +63,24 @@ def test_epoch_batches_cover_every_policy(spark):
     assert not (orders[1] == orders[2]).all()
 
 
+def test_epoch_batch_positions_match_a_full_ranking(spark):
+    # Keys include zero, negatives and extremes of the long range.
+    keys = list(range(-300, 2700, 3)) + [1, -(2 ** 63), 2 ** 63 - 1]
+    f = spark.createDataFrame([(k,) for k in keys], "ID long")
+    got = epoch_batches(f, "ID", epochs=4, shards=3, size=5, seed=7).toPandas()
+    per_epoch = f.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(4))))
+    want = per_epoch.select(
+        "ID", "epoch", F.pmod(F.xxhash64(F.lit(7), F.col("ID")), F.lit(3)).cast("int").alias("shard"),
+        F.xxhash64(F.lit(7), F.col("epoch"), F.col("ID")).alias("o")).toPandas()
+    want = want.sort_values(["epoch", "shard", "o", "ID"])
+    want["position"] = want.groupby(["epoch", "shard"]).cumcount()
+    want["batch"] = want["position"] // 5
+    cols = ["ID", "epoch", "shard", "batch", "position"]
+    a = got[cols].sort_values(["ID", "epoch"]).reset_index(drop=True).astype("int64")
+    b = want[cols].sort_values(["ID", "epoch"]).reset_index(drop=True).astype("int64")
+    assert a.equals(b)
+
+
 def test_feature_slot_names_and_by_segment(spark):
     names = pp.feature_slot_names(spark, data_dir("sf0.001")).toPandas()
     assert set(names.scope) >= {"All", "1", "2", "3", "4"}
