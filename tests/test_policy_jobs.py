@@ -30,3 +30,21 @@ def test_quarantine_keeps_invalid_dates(spark):
     n_distinct = raw.select("source_file", "line_no").distinct().count()
     assert valid.count() + held.count() == n_distinct
     assert held.where("reason IS NULL OR source_file IS NULL OR line_no IS NULL").count() == 0
+
+
+def test_quarantine_summary_on_built_rows(spark, tmp_path):
+    # Made-up delivery lines: a copied bad line, impossible and malformed dates, a blank date.
+    rows = [
+        ("a.csv", 1, 10, "05/01/2020"), ("a.csv", 2, 11, "31/02/2020"), ("a.csv", 2, 11, "31/02/2020"),
+        ("a.csv", 3, 12, "2020-01-05"), ("a.csv", 4, 12, None), ("b.csv", 1, 13, "1/1/2021"),
+        ("b.csv", 2, 14, " 01/01/2021"), ("b.csv", 3, 14, "00/01/2021"),
+    ]
+    spark.createDataFrame(rows, "source_file string, line_no int, ID long, Date_last_renewal string") \
+        .write.parquet(str(tmp_path / "policy_renewals.parquet"))
+    got = {(r.source_file, r.reason): (r.n_lines, r.n_policies)
+           for r in pj.quarantine_summary(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("a.csv", "invalid renewal date"): (2, 2),
+        ("a.csv", "missing renewal date"): (1, 1),
+        ("b.csv", "invalid renewal date"): (2, 1),
+    }
