@@ -48,3 +48,29 @@ def test_quarantine_summary_on_built_rows(spark, tmp_path):
         ("a.csv", "missing renewal date"): (1, 1),
         ("b.csv", "invalid renewal date"): (2, 1),
     }
+
+
+def test_premium_drift_on_built_rows(spark, tmp_path):
+    # Made-up renewal lines: a copied line, a missing premium, a missing channel and a bad date.
+    from pyspark.sql import types as T
+
+    from premia.sources.renewals import RAW_SCHEMA
+    names = [f.name for f in RAW_SCHEMA.fields]
+    base = dict.fromkeys(names)
+
+    def line(file, no, pid, date, channel, premium):
+        r = dict(base, ID=pid, Date_last_renewal=date, Distribution_channel=channel, Premium=premium)
+        return tuple(r[n] for n in names) + (file, no)
+
+    rows = [
+        line("a", 1, 1, "03/01/2020", "0", 100.0), line("a", 1, 1, "03/01/2020", "0", 100.0),
+        line("a", 2, 2, "28/01/2020", "0", 300.0), line("a", 3, 3, "15/01/2020", "0", None),
+        line("a", 4, 4, "15/02/2020", None, 50.0), line("a", 5, 5, "99/02/2020", "1", 70.0),
+    ]
+    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("source_file", T.StringType()),
+                                               T.StructField("line_no", T.IntegerType())])
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "policy_renewals.parquet"))
+    got = {(str(r.renewal_month), r.Distribution_channel): (r.n_renewals, r.n_priced, r.mean_premium,
+                                                             r.min_premium, r.max_premium)
+           for r in pj.premium_drift_by_month(spark, str(tmp_path)).collect()}
+    assert got == {("2020-01-01", "0"): (3, 2, 200.0, 100.0, 300.0), ("2020-02-01", None): (1, 1, 50.0, 50.0, 50.0)}
