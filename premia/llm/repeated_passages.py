@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.llm.tables import documents, written
+from premia.llm.tables import among, documents, written
 from premia.llm.words import joined_hashes, texts, window_hashes, word_hashes
 
 FIRST_LEVEL = 50
@@ -166,7 +166,7 @@ def shortened(docs: DataFrame, length: int = 50) -> tuple[DataFrame, DataFrame]:
     reach = written(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")),
                     "repeated-halves")
     sizes = levels(length)
-    found = written(suspects(rows.join(reach, "doc_id").select("doc_id", "text", "anchors"), sizes[0])
+    found = written(suspects(among(rows, reach.select("doc_id")).join(reach, "doc_id").select("doc_id", "text", "anchors"), sizes[0])
                     .where("size(starts) > 0"), "suspects")
     for size, longer in zip(sizes, sizes[1:]):
         alive = found.join(_repeats(found, later_only=False), "doc_id")
