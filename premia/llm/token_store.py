@@ -21,8 +21,42 @@ from premia.llm.tables import documents, written
 from premia.session import run_dir
 
 END_ID = 2
-#: Texts encoded at once; bounds what the tokenizer holds.
-BATCH_TEXTS = 32
+#: Texts encoded at once; bounds what a task holds.
+BATCH_TEXTS = 200
+#: Words remembered at once by a task.
+KNOWN_WORDS = 300_000
+
+
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words.
+
+    For tokenizers that drop white space and never join characters across it,
+    such as those with word ends; there a word's ids are the same in every text.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.known: dict[str, bytes] = {}
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word, encoded as one text and told apart by their places in it."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *[len(word) + 1 for word in words]])
+        places = np.array([start for start, _ in found.offsets], np.int64)
+        edges, ids = (np.searchsorted(places, starts) * 4).tolist(), np.array(found.ids, "<u4").tobytes()
+        return [ids[a:b] for a, b in zip(edges, edges[1:])]
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """Token ids of a text without special tokens; a null text is empty."""
+        words = (text or "").replace("\n", " ").split(" ")
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        if new := list(set(words).difference(self.known)):
+            self.known.update(zip(new, self._together(new)))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 def encoded(rows: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
@@ -33,17 +67,13 @@ def encoded(rows: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame
     held = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(held.value)
+        encoder = WordEncoder(held.value)
         for batch in batches:
             for start in range(0, len(batch), BATCH_TEXTS):
                 part = batch.slice(start, BATCH_TEXTS)
-                found = tokenizer.encode_batch_fast([t or "" for t in part.column(2).to_pylist()],
-                                                    add_special_tokens=False)
+                found = [np.r_[encoder.ids(text), np.uint32(end_id)].view(np.int32) for text in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([[*e.ids, end_id] for e in found], pa.list_(pa.int32()))],
+                    [part.column(0), part.column(1), pa.array(found, pa.list_(pa.int32()))],
                     names=["doc_id", "part", "ids"])
 
     return rows.mapInArrow(encode, "doc_id long, part int, ids array<int>")
