@@ -156,7 +156,8 @@ def shortened(docs: DataFrame, length: int = 50) -> tuple[DataFrame, DataFrame]:
     full copies.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    outlined = written(outlines(rows, length), "outlines")
+    sizes = levels(length)
+    outlined = written(outlines(rows, sizes[0]), "outlines")
     able = outlined.where(f"doc_id is not null and n_words >= {length}")
     firsts = able.groupBy("words_sha").agg(F.min("doc_id").alias("first_id"))
     marked = written(outlined.join(firsts, "words_sha", "left"), "first-copies")
@@ -165,7 +166,6 @@ def shortened(docs: DataFrame, length: int = 50) -> tuple[DataFrame, DataFrame]:
         "low < high").select("anchor")
     reach = written(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")),
                     "repeated-halves")
-    sizes = levels(length)
     found = written(suspects(among(rows, reach.select("doc_id")).join(reach, "doc_id").select("doc_id", "text", "anchors"), sizes[0])
                     .where("size(starts) > 0"), "suspects")
     for size, longer in zip(sizes, sizes[1:]):

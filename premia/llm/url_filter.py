@@ -65,10 +65,13 @@ HASHING = {"inputCol": "grams", "outputCol": "features", "numFeatures": SLOTS, "
 
 
 def url_classifier(labelled: DataFrame):
-    """A classifier from (url, blocked boolean); rows without a label are left out."""
+    """A classifier from (url, blocked boolean); rows without a label are left out, both labels weigh the same."""
     rows = _with_parts(labelled.where("blocked is not null")).select(
         grams(F.col("host"), F.col("path")).alias("grams"), F.col("blocked").cast("double").alias("label"))
-    return LogisticRegression(maxIter=25, regParam=0.001).fit(HashingTF(**HASHING).transform(rows))
+    share = rows.agg(F.avg("label")).first()[0] or 0.5
+    weighed = rows.withColumn("weight", F.when(F.col("label") == 1.0, 0.5 / share).otherwise(0.5 / max(1 - share, 1e-9)))
+    return LogisticRegression(maxIter=25, regParam=0.001, weightCol="weight").fit(
+        HashingTF(**HASHING).transform(weighed.coalesce(1)))
 
 
 def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
