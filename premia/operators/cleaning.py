@@ -8,18 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def filter_segment(df: DataFrame, col: str, value) -> DataFrame:
-    return df.where(F.col(col) == F.lit(value))
-
-
 def exclude_values(df: DataFrame, col: str, values: Sequence[str] = (), prefix_col: str | None = None,
                    prefixes: Sequence[str] = ()) -> DataFrame:
     """Drop rows whose ``col`` is in ``values`` or whose ``prefix_col`` starts with a prefix.

@@ -83,7 +83,7 @@ def mean_curve(df: DataFrame, x: str, y: str) -> DataFrame:
 def _bounds(df: DataFrame, value: str, group: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(group).agg(
         F.min(value).alias("_min"), F.max(value).alias("_max"), F.count(value).alias("_n"),
-        F.stddev_samp(value).alias("_sd"), F.count_distinct(value).alias("_nd"),
+        F.stddev_samp(value).alias("_sd"),
     )
 
 
@@ -99,8 +99,12 @@ def histogram(df: DataFrame, value: str, group: str, bins: int = 20) -> DataFram
     )
     b = checked_broadcast(b)
     width = (F.col("_hi") - F.col("_lo")) / bins
+    # Division can round a value on an edge into the bin below; the edges as reported decide.
+    near = F.floor((F.col(value) - F.col("_lo")) / width).cast("int") + 1
+    shift = F.when(F.col(value) < F.col("_lo") + (near - 1) * width, -1).when(
+        F.col(value) >= F.col("_lo") + near * width, 1).otherwise(0)
     binned = join_null_safe(df.where(F.col(value).isNotNull()).select(group, value), b, [group]).select(
-        group, F.least(F.floor((F.col(value) - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)).alias("bin"))
+        group, F.least(near + shift, F.lit(bins)).alias("bin"))
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = b.select(group, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = join_null_safe(grid, counts, [group, "bin"], "left")
@@ -125,7 +129,7 @@ def density_curve(df: DataFrame, value: str, group: str, points: int = 200, bins
     wide aggregate would be equivalent, but its generated method is too large
     for the JIT and runs several times slower.)
     """
-    b = _bounds(df, value, group).where(F.col("_nd") >= 2).select(
+    b = _bounds(df, value, group).where(F.col("_min") < F.col("_max")).select(
         group, "_min", "_max", "_n",
         (F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"))
     b = checked_broadcast(b)

@@ -8,7 +8,8 @@ aggregation buffer, which fails for a dominant group at scale.  Here:
 * larger groups first get a bracket around each target rank from Spark's
   mergeable quantile sketch (``percentile_approx``, rank error at most n/accuracy),
   widened to three times that error.  Rows below the bracket are only counted;
-  rows inside it (about 6n/accuracy) are ranked exactly.
+  rows inside it are counted per distinct value, and running totals over these
+  values give their exact ranks, so a value that fills the column is one row.
 
 Quantile q is the linear interpolation between the order statistics at
 position q * (n - 1), as in ``percentile`` / ``quantile_cont``.
@@ -83,21 +84,20 @@ def exact_quantiles(
         # Small groups: exact ranks over the whole (bounded) group.
         small_vals = join_null_safe(vals, stats.where(is_small).select(*g), g)
         ranked_small = small_vals.select(
-            *g, "_v", (F.row_number().over(Window.partitionBy(*g).orderBy("_v")) - 1).alias("_r"))
+            *g, "_v", (F.row_number().over(Window.partitionBy(*g).orderBy("_v")) - 1).alias("_r")).withColumn("_to", F.col("_r"))
         parts.append(_pick(join_null_safe(ranked_small, targets.where(is_small), g), g))
     if has_big:
         # Large groups: count below the bracket, rank only inside it.
         vb = join_null_safe(vals, targets.where(~is_small), g)
         below = vb.groupBy(*g, "_qi").agg(F.sum((F.col("_v") < F.col("_lo_v")).cast("long")).alias("_below"))
         inside = vb.where((F.col("_v") >= F.col("_lo_v")) & (F.col("_v") <= F.col("_hi_v")))
-        inside = join_null_safe(inside, below, g + ["_qi"])
-        ranked_big = inside.select(
-            *g, "_v", "_qi", "_q", "_n", "_k0", "_k1", "_frac",
-            (F.col("_below") + F.row_number().over(Window.partitionBy(*g, "_qi").orderBy("_v")) - 1).alias("_r"),
-        )
+        kept = [*g, "_qi", "_q", "_n", "_k0", "_k1", "_frac", "_v"]
+        inside = join_null_safe(inside.groupBy(*kept).agg(F.count(F.lit(1)).alias("_c")), below, g + ["_qi"])
+        upto = F.col("_below") + F.sum("_c").over(Window.partitionBy(*g, "_qi").orderBy("_v"))
+        ranked_big = inside.select(*kept, (upto - F.col("_c")).alias("_r"), (upto - 1).alias("_to"))
         parts.append(_pick(ranked_big, g))
     if not parts:
-        parts.append(_pick(join_null_safe(vals.select(*g, "_v", F.lit(0).cast("long").alias("_r")),
+        parts.append(_pick(join_null_safe(vals.select(*g, "_v", F.lit(0).cast("long").alias("_r"), F.lit(0).cast("long").alias("_to")),
                                           targets, g), g))
     out = parts[0]
     for extra in parts[1:]:
@@ -106,10 +106,12 @@ def exact_quantiles(
 
 
 def _pick(ranked: DataFrame, g: list[str]) -> DataFrame:
-    hit = ranked.where((F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k1")))
+    """The values whose ranks, ``_r`` to ``_to``, hold the wanted positions."""
+    at = lambda k: F.col(k).between(F.col("_r"), F.col("_to"))
+    hit = ranked.where(at("_k0") | at("_k1"))
     agg = hit.groupBy(*g, "_qi", "_q", "_n", "_frac").agg(
-        F.max(F.when(F.col("_r") == F.col("_k0"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_r") == F.col("_k1"), F.col("_v"))).alias("_v1"),
+        F.max(F.when(at("_k0"), F.col("_v"))).alias("_v0"),
+        F.max(F.when(at("_k1"), F.col("_v"))).alias("_v1"),
     )
     return agg.select(
         *g, "_qi", "_q", "_n",

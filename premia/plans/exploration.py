@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from premia.functions.labels import segment_name
 from premia.operators import explore
+from premia.operators.smalltables import join_null_safe
 from premia.plans.policy_features import POLICY_FEATURES_SQL, load_policy_features
 from premia.presets import POLICY_CATEGORICALS, POLICY_FEATURE_COLUMNS, SEGMENT
 
@@ -80,7 +81,7 @@ def approx_premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     probs = rows.select("segment").distinct().select("segment", F.explode(F.array(
         *[F.lit(q) for q in APPROX_PROBS])).alias("q"))
     got = explore.approx_quantiles(rows, "Premium", "segment", APPROX_PROBS)
-    return probs.join(got, ["segment", "q"], "left").select("segment", "q", "premium")
+    return join_null_safe(probs, got, ["segment", "q"], "left").select("segment", "q", "premium")
 
 
 _SEG = """CASE Type_risk WHEN 1 THEN 'Motorbike' WHEN 2 THEN 'Van' WHEN 3 THEN 'Passenger Car'

@@ -19,7 +19,7 @@ from premia.plans.policy_features import (
 from premia.session import run_dir
 from premia.sources.renewals import (
     DELIVERY_KEY, RAW_COLUMNS, drop_redeliveries, ingest_renewals, quarantine_rows, renewal_date_ok,
-    split_valid_renewals, write_ingested,
+    split_valid_renewals, typed_renewals, write_ingested,
 )
 
 
@@ -30,11 +30,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_policy_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed renewal table (copies removed), with invalid renewal dates written to a quarantine.
 
-    The de-duplicated lines are checkpointed once, so writing the table and
-    the quarantine does not repeat the de-duplication shuffle.
+    Copies of a line are equal, so valid and invalid lines are told apart first
+    and each part drops its own copies; no line moves twice.
     """
-    deduped = materialize(drop_redeliveries(_raw(spark, data_dir).select(*RAW_COLUMNS, *DELIVERY_KEY)))
-    valid, quarantine = split_valid_renewals(deduped)
+    raw = _raw(spark, data_dir).select(*RAW_COLUMNS, *DELIVERY_KEY)
+    valid = typed_renewals(drop_redeliveries(raw.where(renewal_date_ok())))
+    quarantine = quarantine_rows(drop_redeliveries(raw.where(~renewal_date_ok())))
     table, _ = write_ingested(valid, quarantine, run_dir(spark, "ingest_policy_renewals"))
     return spark.read.parquet(table)
 
@@ -59,9 +60,9 @@ def collapse_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_fuel_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewals with a missing fuel type filled by the commonest delivered fuel type."""
-    valid, _ = ingest_renewals(_raw(spark, data_dir))
-    filled = impute_mode_lazy(valid.select("source_file", "line_no", "ID", "Type_fuel"), "Type_fuel")
-    return filled
+    needed = ["source_file", "line_no", "ID", "Type_fuel"]
+    valid = materialize(drop_redeliveries(_raw(spark, data_dir).where(renewal_date_ok()).select(*needed)))
+    return impute_mode_lazy(valid, "Type_fuel")
 
 
 def exclude_categories(spark: SparkSession, data_dir: str, values: tuple[str, ...] = ("Unknown",),

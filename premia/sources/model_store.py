@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 from premia.operators.preprocess import PreprocessorModel
 from premia.operators.trees import Scope, model_class
 
+#: Raise when the code that derives stored tables or models changes what they hold.
+STORED_LAYOUT = 2
+
 
 def save_scopes(spark: SparkSession, scopes: list[Scope], root: str) -> None:
     rows = []
@@ -49,13 +52,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def data_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Hash of the inputs' paths, total sizes and latest modification times."""
+    """Hash of every input file's path, size and modification time, and of the layout version of stored tables."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [f"layout {STORED_LAYOUT}"]
     for path in paths:
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)
-        summary = fs.getContentSummary(p)
-        parts.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{fs.getFileStatus(p).getModificationTime()}")
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+        parts += [path, *sorted(found)]
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]

@@ -63,25 +63,25 @@ def read_renewals(spark: SparkSession, path: str) -> DataFrame:
 def read_renewals_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read semicolon-separated renewal CSV files with a header; empty and NA are missing.
 
-    The delivery file becomes ``source_file``.  CSV files carry no line number of
-    their own, so ``line_no`` is NULL here; pass
-    ``by_content=True`` to :func:`drop_redeliveries` for such input.
+    Columns are found by their names in the header, which all files share.
+    Fields may hold quoted separators, doubled quotes and line breaks.  The
+    delivery file becomes ``source_file``.  ``line_no`` numbers a file's records
+    in ascending order, with gaps: a file is read in one piece, so the order of
+    reading is the order in the file.
     """
-    df = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("sep", ";").option("header", True).option("nullValue", "NA").option("mode", "PERMISSIVE")
-        .csv(path)
+    read = (
+        spark.read.option("sep", ";").option("header", True).option("multiLine", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
-    return df.withColumn("source_file", F.col("_metadata.file_path")).withColumn("line_no", F.lit(None).cast("int"))
+    typed = [F.when(~F.col(f.name).isin("", "NA"), F.col(f.name)).try_cast(f.dataType).alias(f.name)
+             for f in RAW_SCHEMA.fields]
+    return read.select(*typed, F.col("_metadata.file_path").alias("source_file"),
+                       F.monotonically_increasing_id().alias("line_no"))
 
 
-def drop_redeliveries(df: DataFrame, by_content: bool = False) -> DataFrame:
-    """Count every delivered line once: copies share (source_file, line_no).
-
-    With ``by_content`` (CSV deliveries, which carry no line number) a line
-    counts once per distinct content instead.
-    """
-    return df.dropDuplicates() if by_content else df.dropDuplicates(DELIVERY_KEY)
+def drop_redeliveries(df: DataFrame) -> DataFrame:
+    """Count every delivered line once: copies share (source_file, line_no)."""
+    return df.dropDuplicates(DELIVERY_KEY)
 
 
 def typed_renewals(df: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Price quote requests continuously as they arrive.
 
 The request files are read as a stream.  Re-sent copies are dropped with a
-streaming de-duplication on ``quote_id`` whose state is bounded by a watermark
-on ``received_at`` (copies carry the original arrival time).  Each micro-batch
+streaming de-duplication on ``quote_id``.  A copy can come at any time, and so can
+a late first request, so no id is ever forgotten; the ids are kept in RocksDB,
+on disk, where their number is not bounded by memory.  Each micro-batch
 is priced by the batch pricing code and written to its own ``batch_id=<n>``
 folder with overwrite, so a batch replayed after a restart replaces its own
 output instead of adding rows: with the checkpoint this gives exactly-once
@@ -14,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from premia.plans import training as tr
 from premia.plans.pricing import PRICED_COLUMNS, price_features
@@ -22,9 +22,12 @@ from premia.plans.quote_features import quote_features
 from premia.session import run_dir
 from premia.sources.quotes import flatten_quotes
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_quote_pricing(spark: SparkSession, source: str, scopes, out: str, checkpoint: str,
-                        as_of: dt.date | str | None = None, watermark: str = "3 days",
+                        as_of: dt.date | str | None = None,
                         files_per_trigger: int | None = None, available_now: bool = True):
     """Start the pricing stream from ``source`` (a folder or file of request Parquet) into ``out``."""
     schema = spark.read.parquet(source).schema
@@ -35,18 +38,23 @@ def start_quote_pricing(spark: SparkSession, source: str, scopes, out: str, chec
         source = source + "*"
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    requests = (reader.parquet(source)
-                .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-                .withWatermark("_arrival", watermark)
-                .dropDuplicatesWithinWatermark(["quote_id"]))
+    requests = reader.parquet(source).dropDuplicates(["quote_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        priced = price_features(scopes, quote_features(flatten_quotes(batch), as_of))
+        # Each segment's model reads the batch; without this each would de-duplicate again.
+        held = batch.persist()
+        priced = price_features(scopes, quote_features(flatten_quotes(held), as_of))
         priced.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        held.unpersist()
 
     writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
