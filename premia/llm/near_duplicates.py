@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.llm.components import components
-from premia.llm.tables import documents, written
+from premia.llm.tables import among, documents, not_among, written
 from premia.llm.words import joined_hashes, mix, texts, window_hashes, word_hashes
 
 PERMUTATIONS = 96
@@ -184,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
                     .where("a != b").select("a", "b").distinct(), "candidate-pairs")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
+    found = among(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), written(wanted, "candidates"))
     full = written(shingle_table(found, k), "full-sets")
     judged = written(compared(pairs, full), "compared-pairs")
 
@@ -218,10 +218,9 @@ def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> D
     Rows without a doc_id stay.  Of rows that repeat a doc_id one stays.
     """
     groups = written(near_duplicate_groups(docs, k, percent), "near-duplicate-groups")
-    left = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    left = not_among(docs, written(groups.where("not kept").select("doc_id").distinct(), "dropped-ids"))
     repeated = written(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
                        .select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return left
-    once = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    return not_among(left, repeated).unionByName(among(left, repeated).dropDuplicates(["doc_id"]))
