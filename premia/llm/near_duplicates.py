@@ -13,6 +13,8 @@ form one group.  How the links are found:
 3. In each band bucket, every set is compared with one centre, in full.
 4. Sets of one neighbourhood that these links leave apart are then compared
    with all its others, block by block, inside tasks that give back links only.
+5. Sets of a bucket that lie outside its centre's neighbourhood are compared in
+   the same way with those of the bucket that are not close to the centre.
    So a large bucket neither writes out its pairs nor loses a link.
 
 Words are maximal runs of characters other than blank, tab, line feed, vertical
@@ -103,13 +105,13 @@ def shingle_table(docs: DataFrame, k: int) -> DataFrame:
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, common, total): sizes of the intersection and the union of both sets."""
+    """(a, b, buckets, common, total): sizes of the intersection and the union of both sets."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"),
-                                                         (F.size("of_a") + F.size("of_b")).alias("both")).select(
-        "a", "b", "common", (F.col("both") - F.col("common")).alias("total"))
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", "buckets", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both")).select(
+        "a", "b", "buckets", "common", (F.col("both") - F.col("common")).alias("total"))
 
 
 def _block_links(percent: int):
@@ -140,27 +142,51 @@ def _block_links(percent: int):
     return link
 
 
+def neighbourhood_members(areas: DataFrame, linked: DataFrame) -> DataFrame:
+    """(area, id, part, stray) for areas that links leave in several parts; strays are outside the largest part."""
+    members = areas.select("id", F.col("component").alias("area")).join(
+        linked.select("id", F.col("component").alias("part")), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    parts = members.groupBy("area", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = parts.groupBy("area").agg(F.max(F.struct(F.col("n"), (-F.col("part")).alias("least"))).alias("main"),
+                                     F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    return members.join(main, "area").select("area", "id", "part", (F.col("part") != -F.col("main.least")).alias("stray"))
+
+
+def bucket_members(judged: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """(area, id, part, stray) for band buckets with sets outside the neighbourhood of their centre.
+
+    Let x and y be linked and x a stray, less than ``NEIGHBOURS`` similar to the
+    centre.  Distances, one less the similarity, obey the triangle inequality, so
+    y is less similar to the centre than ``NEIGHBOURS`` and the distance that a
+    link allows.  Only such sets are members.
+    """
+    close = NEIGHBOURS + 1 - percent / 100
+    members = judged.where(F.col("common") < F.col("total") * close).select(
+        F.explode("buckets").alias("area"), F.col("a").alias("id"),
+        (F.col("common") < F.col("total") * NEIGHBOURS).alias("stray"))
+    return members.join(linked.select("id", F.col("component").alias("part")), "id", "left").select(
+        "area", "id", F.coalesce("part", "id").alias("part"), "stray")
+
+
 def stray_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the parts (a, b) into which first links have split each neighbourhood.
+    """Links between the parts (a, b) into which first links have split each area.
 
-    ``members`` has (id, area, part).  Every set outside an area's largest part
-    is compared with all sets of the area.  Areas are dealt in blocks of about
-    512 sets on either side, which bounds a task's memory.
+    ``members`` has (area, id, part, stray).  Every stray is compared with all
+    sets of its area.  Areas are dealt in blocks of about 512 sets on either
+    side, which bounds a task's memory.
     """
-    parts = members.groupBy("area", "part").agg(F.count(F.lit(1)).alias("n"))
-    areas = parts.groupBy("area").agg(
-        F.max(F.struct(F.col("n"), (-F.col("part")).alias("least"))).alias("main"), F.sum("n").alias("n"),
-        F.count(F.lit(1)).alias("parts")).where("parts > 1").select(
-        "area", (-F.col("main.least")).alias("main"), F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"),
-        F.ceil((F.col("n") - F.col("main.n")) / BLOCK_SETS).cast("int").alias("stray_blocks"))
+    areas = members.groupBy("area").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"),
+        F.ceil(F.count_if("stray") / BLOCK_SETS).cast("int").alias("stray_blocks"),
+        F.min("part").alias("low"), F.max("part").alias("high")).where("stray_blocks > 0 and low < high").drop("low", "high")
     rows = written(members.join(areas, "area").join(sets, "id"), "neighbourhoods")
     mine = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
     kept = ["area", "part", "shingles"]
     dealt = rows.select(*kept, F.lit(False).alias("stray"), mine("blocks").alias("block"),
                         every("stray_blocks").alias("stray_block")).unionByName(
-        rows.where("part != main").select(*kept, F.lit(True).alias("stray"), every("blocks").alias("block"),
-                                          mine("stray_blocks").alias("stray_block")))
+        rows.where("stray").select(*kept, F.lit(True).alias("stray"), every("blocks").alias("block"),
+                                   mine("stray_blocks").alias("stray_block")))
     return dealt.groupBy("area", "block", "stray_block").applyInPandas(_block_links(percent), "a long, b long")
 
 
@@ -181,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
     buckets = sets.select("id", F.explode("bands").alias("bucket"))
     centres = buckets.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     pairs = written(buckets.withColumnRenamed("id", "a").join(centres.select("bucket", "b"), "bucket")
-                    .where("a != b").select("a", "b").distinct(), "candidate-pairs")
+                    .where("a != b").groupBy("a", "b").agg(F.collect_list("bucket").alias("buckets")), "candidate-pairs")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select(F.col("b").alias("doc_id"))).distinct()
     found = among(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), written(wanted, "candidates"))
@@ -190,8 +216,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
 
     linked = components(judged.where(F.col("common") * 100 >= F.col("total") * percent))
     areas = components(judged.where(F.col("common") >= F.col("total") * NEIGHBOURS))
-    members = areas.select("id", F.col("component").alias("area")).join(
-        linked.select("id", F.col("component").alias("part")), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    members = neighbourhood_members(areas, linked).unionByName(bucket_members(judged, linked, percent))
     late = components(stray_links(members, full, percent))
 
     first = linked.select("id", F.col("component").alias("first"))

@@ -3,7 +3,9 @@ import re
 
 import pytest
 
-from premia.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from premia.llm.near_duplicates import (
+    bucket_members, near_duplicate_groups, stray_links, without_near_duplicates,
+)
 from premia.llm.repeated_passages import without_repeated_passages
 from tests.llm.rows import by_id, docs, texts
 
@@ -32,6 +34,16 @@ def test_groups_match_comparing_every_pair(spark, k):
         assert (row.n_shingles, row.component_id, row.kept) == (len(known), group[i], group[i] == i), i
 
 
+def test_linked_sets_of_a_bucket_are_found_far_from_its_centre(spark):
+    alike = list(range(10))
+    sets = spark.createDataFrame([(2, alike), (3, alike[:9]), (4, [*alike[:4], 20, 21, 22])], "id long, shingles array<long>")
+    judged = spark.createDataFrame([(2, 1, [7, 8], 4, 10), (3, 1, [7], 5, 10), (4, 1, [7], 4, 10), (5, 1, [7], 9, 10)],
+                                   "a long, b long, buckets array<long>, common long, total long")
+    linked = spark.createDataFrame([(5, 1), (1, 1)], "id long, component long")
+    found = stray_links(bucket_members(judged, linked, 80), sets, 80).collect()
+    assert {tuple(sorted(link)) for link in found} == {(2, 3)}
+
+
 def test_one_document_of_each_group_stays_and_rows_without_id_too(spark):
     rows = docs(spark)
     again = rows.unionByName(rows).unionByName(spark.createDataFrame([(None, "one", *[None] * 6)], rows.schema))
