@@ -92,6 +92,16 @@ def score_by_scope(scopes: list[Scope], rows: DataFrame, keep: list[str], route:
     return out
 
 
+def score_every_row(scopes: list[Scope], rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Each row scored by its own segment's scope; NULL without a scope or with a category new to it."""
+    known = [int(s.name) for s in scopes]
+    unscored = rows.where(F.col(SEGMENT).isNull() | ~F.col(SEGMENT).isin(known))
+    for s in scopes:
+        unscored = unscored.unionByName(rows.where((F.col(SEGMENT) == int(s.name)) & ~s.preprocessor.seen()))
+    return score_by_scope(scopes, rows, keep).unionByName(
+        unscored.select(*keep, F.lit(None).cast("double").alias("prediction")))
+
+
 def holdout_report(split: DataFrame, scored_test: DataFrame, named: bool = True, overall: bool = True,
                    r2: bool = True) -> DataFrame:
     """Train counts and test metrics per segment (by name, with 'All', or by code)."""
@@ -242,10 +252,4 @@ def predict_by_segment(spark: SparkSession, data_dir: str, rounds: int = JOB_ROU
     scopes = segment_price_models(spark, data_dir, rounds)
     rows = load_policy_features(spark, data_dir).select(
         "ID", SEGMENT, "Premium", *POLICY_NUMERICS, *POLICY_CATEGORICALS)
-    keep = ["ID", SEGMENT, "Premium"]
-    scored = score_by_scope(scopes, rows, keep)
-    known = [int(s.name) for s in scopes]
-    unscored = rows.where(F.col(SEGMENT).isNull() | ~F.col(SEGMENT).isin(known))
-    for s in scopes:
-        unscored = unscored.unionByName(rows.where((F.col(SEGMENT) == int(s.name)) & ~s.preprocessor.seen()))
-    return scored.unionByName(unscored.select(*keep, F.lit(None).cast("double").alias("prediction")))
+    return score_every_row(scopes, rows, ["ID", SEGMENT, "Premium"])

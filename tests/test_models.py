@@ -3,12 +3,13 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from premia.operators.preprocess import Preprocessor
 from premia.operators.trees import fit_scope
-from premia.plans import explain, mlp_jobs, pricing, training
+from premia.plans import explain, mlp_jobs, monitoring, pricing, training
 from premia.plans.quote_features import quote_features
 from premia.presets import POLICY_CATEGORICALS, POLICY_NUMERICS, SEGMENT, BoostingParams
 from premia.session import run_dir
@@ -62,6 +63,22 @@ def test_routed_scoring_equals_each_segment_alone(spark):
     assert routed.where(F.col(SEGMENT).isNull() & F.col("prediction").isNotNull()).count() == 0
 
 
+def test_error_by_delivery_covers_every_held_out_renewal(spark):
+    folder = data_dir(SF)
+    report = monitoring.model_error_by_delivery(spark, folder, rounds=ROUNDS).toPandas()
+    split = training.policy_split(spark, folder, SEGMENT)
+    raw = spark.read.parquet(f"{folder}/policy_renewals.parquet").toPandas().drop_duplicates(["source_file", "line_no"])
+    held = set(split.where(f"is_test and {SEGMENT} is not null").toPandas().ID)
+    valid = pd.to_datetime(raw.Date_last_renewal, format="%d/%m/%Y", errors="coerce").notna()
+    assert (report.n + report.unscored).sum() == (valid & raw.Premium.notna() & raw.ID.isin(held)).sum() > 0
+    assert not report.duplicated(["source_file", "renewal_month", SEGMENT]).any()
+    # A policy renewed once has the same features here as in the policy table, so the same prediction.
+    scored = monitoring.scored_renewals(spark, folder, ROUNDS).toPandas().drop_duplicates("ID", keep=False)
+    policies = training.predict_by_segment(spark, folder, rounds=ROUNDS).toPandas().set_index("ID").prediction
+    once = scored[scored.ID.isin(raw[valid].ID.drop_duplicates(keep=False))]
+    assert len(once) and np.allclose(once.prediction, policies[once.ID], equal_nan=True)
+
+
 def test_pooled_models_report_all_row(spark):
     for job in (training.train_pooled_price_model, training.fit_leaf_limited_pooled):
         rep = job(spark, data_dir(SF), rounds=ROUNDS).toPandas().set_index("segment")
