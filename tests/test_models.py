@@ -7,9 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from premia.functions.labels import SEGMENT_NAMES
+from premia.operators.mlp import MLPParams
 from premia.operators.preprocess import Preprocessor
 from premia.operators.trees import fit_scope
 from premia.plans import explain, mlp_jobs, monitoring, pricing, training
+from premia.plans.policy_features import load_policy_features
 from premia.plans.quote_features import quote_features
 from premia.presets import POLICY_CATEGORICALS, POLICY_NUMERICS, SEGMENT, BoostingParams
 from premia.session import run_dir
@@ -53,7 +56,6 @@ def test_segment_models_beat_training_mean_and_reload(spark):
 def test_routed_scoring_equals_each_segment_alone(spark):
     scopes = training.segment_price_models(spark, data_dir(SF), ROUNDS)
     routed = training.predict_by_segment(spark, data_dir(SF), rounds=ROUNDS)
-    from premia.plans.policy_features import load_policy_features
     f = load_policy_features(spark, data_dir(SF))
     assert routed.count() == f.count() == routed.select("ID").distinct().count()
     for s in scopes:
@@ -79,6 +81,20 @@ def test_error_by_delivery_covers_every_held_out_renewal(spark):
     assert len(once) and np.allclose(once.prediction, policies[once.ID], equal_nan=True)
 
 
+def test_saved_segment_networks_reproduce_their_report(spark):
+    params = MLPParams(epochs=2)
+    report = mlp_jobs.fit_mlp_by_segment(spark, data_dir(SF), params).toPandas().set_index("segment")
+    scored = mlp_jobs.predict_with_segment_networks(spark, data_dir(SF), params).toPandas()
+    policies = load_policy_features(spark, data_dir(SF)).select("ID").toPandas()
+    assert sorted(scored.ID) == sorted(policies.ID)
+    assert scored[scored[SEGMENT].isna()].prediction.isna().all()
+    test = scored[scored.is_test & scored.Premium.notna()]
+    for code, rows in test.groupby(SEGMENT):
+        if (name := SEGMENT_NAMES.get(int(code))) is not None:
+            assert report.loc[name, "n_test"] == len(rows)
+            assert math.isclose(report.loc[name, "mse"], ((rows.Premium - rows.prediction) ** 2).mean(), rel_tol=1e-9)
+
+
 def test_pooled_models_report_all_row(spark):
     for job in (training.train_pooled_price_model, training.fit_leaf_limited_pooled):
         rep = job(spark, data_dir(SF), rounds=ROUNDS).toPandas().set_index("segment")
