@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.operators.cleaning import impute_constant
 from premia.operators.metrics import rel_error
-from premia.plans.policy_features import derive_policy_columns, kept_renewals, load_policy_features, renewals_path
+from premia.plans.policy_features import (
+    derive_policy_columns, fill_gaps_as_trained, kept_renewals, load_policy_features, renewals_path,
+)
 from premia.plans.training import JOB_ROUNDS, policy_split, score_every_row, segment_price_models
 from premia.presets import POLICY_FEATURE_COLUMNS, SEGMENT
 from premia.session import run_dir
@@ -26,9 +27,7 @@ def held_out_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = derive_policy_columns(renewals.where(F.col("Premium").isNotNull())).select(
         "source_file", "line_no", F.trunc("Date_last_renewal", "month").alias("renewal_month"),
         *[F.col(c).cast(t).alias(c) for c, t in POLICY_FEATURE_COLUMNS])
-    rows = impute_constant(impute_constant(rows, "Distribution_channel", "nan"), "Type_fuel", "Unknown")
-    mean_length = load_policy_features(spark, data_dir, impute=False).select(F.avg("Length")).scalar()
-    return rows.withColumn("Length", F.coalesce("Length", mean_length))
+    return fill_gaps_as_trained(rows, load_policy_features(spark, data_dir, impute=False))
 
 
 def scored_renewals(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> DataFrame:

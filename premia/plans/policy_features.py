@@ -84,6 +84,12 @@ def fill_policy_gaps(table: DataFrame) -> DataFrame:
     return impute_constant(impute_mean_lazy(table, "Length"), "Type_fuel", "Unknown")
 
 
+def fill_gaps_as_trained(rows: DataFrame, policies: DataFrame) -> DataFrame:
+    """``rows`` with their gaps filled as in the policy table; a missing Length takes the mean over ``policies``."""
+    rows = impute_constant(impute_constant(rows, "Distribution_channel", "nan"), "Type_fuel", "Unknown")
+    return rows.withColumn("Length", F.coalesce("Length", policies.select(F.avg("Length")).scalar()))
+
+
 def policy_features(raw: DataFrame, impute: bool = True, checkpoint: bool = False) -> DataFrame:
     """The policy modelling table: one row per ID, columns as in POLICY_FEATURE_COLUMNS.
 

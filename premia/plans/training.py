@@ -130,15 +130,24 @@ def _test_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("is_test")).withColumn("y", F.col("Premium"))
 
 
-def segment_price_models(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> list[Scope]:
-    """Per-segment boosted models, trained once per input snapshot and budget, then loaded."""
-    params = with_rounds(SEGMENT_BOOSTING, rounds)
-    root = _model_root(spark, data_dir, "segment_boosted", params)
+def _segment_models(spark: SparkSession, data_dir: str, name: str, params) -> list[Scope]:
+    """One model per segment, trained once per input snapshot and settings, then loaded."""
+    root = _model_root(spark, data_dir, name, params)
     if not path_exists(spark, f"{root}/manifest"):
         save_scopes(spark, fit_segment_scopes(policy_split(spark, data_dir, SEGMENT), params), root)
     return load_scopes(spark, root)
 
 
+def segment_price_models(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> list[Scope]:
+    """The boosted price model of each segment."""
+    return _segment_models(spark, data_dir, "segment_boosted", with_rounds(SEGMENT_BOOSTING, rounds))
+
+
+def segment_forests(spark: SparkSession, data_dir: str, trees: int = JOB_TREES) -> list[Scope]:
+    """The random forest of each segment."""
+    return _segment_models(spark, data_dir, "segment_forest", with_rounds(POLICY_FOREST, trees=trees))
+
+
 def pooled_price_model(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> Scope:
     """The pooled boosted model (segment as a feature), trained once per input snapshot and budget."""
     params = with_rounds(POOLED_BOOSTING, rounds)
@@ -180,15 +189,6 @@ def _pooled_job(spark, data_dir, name, params, with_segment=True, impute=True, t
     return holdout_report(split, scored, r2=False), scope, split
 
 
-def _segment_job(spark, data_dir, name, params, save=False):
-    split = policy_split(spark, data_dir, SEGMENT)
-    scopes = fit_segment_scopes(split, params)
-    if save:
-        save_scopes(spark, scopes, run_dir(spark, name) + "/models")
-    scored = score_by_scope(scopes, _test_rows(split), ["ID", SEGMENT, "y"])
-    return holdout_report(split, scored, r2=False), scopes, split
-
-
 def fit_boosted_with_missing(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> DataFrame:
     """Pooled boosted model that keeps gaps: missing numbers may go to either side of a split."""
     report, _, _ = _pooled_job(spark, data_dir, "fit_boosted_with_missing", with_rounds(POOLED_BOOSTING, rounds),
@@ -214,12 +214,8 @@ def leaf_limited_pooled(spark: SparkSession, data_dir: str, rounds: int = JOB_RO
 
 
 def leaf_limited_by_segment(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS):
-    params = with_rounds(LEAF_LIMITED_BOOSTING, rounds)
-    split = policy_split(spark, data_dir, SEGMENT)
-    root = _model_root(spark, data_dir, "leaf_limited_segment", params)
-    if not path_exists(spark, f"{root}/manifest"):
-        save_scopes(spark, fit_segment_scopes(split, params), root)
-    return load_scopes(spark, root), split
+    scopes = _segment_models(spark, data_dir, "leaf_limited_segment", with_rounds(LEAF_LIMITED_BOOSTING, rounds))
+    return scopes, policy_split(spark, data_dir, SEGMENT)
 
 
 def fit_leaf_limited_pooled(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> DataFrame:
@@ -243,8 +239,9 @@ def fit_forest_pooled(spark: SparkSession, data_dir: str, trees: int = JOB_TREES
 
 def fit_forest_by_segment(spark: SparkSession, data_dir: str, trees: int = JOB_TREES) -> DataFrame:
     """One random forest per segment on its own preprocessor; test metrics with 'All'."""
-    report, _, _ = _segment_job(spark, data_dir, "fit_forest_by_segment", with_rounds(POLICY_FOREST, trees=trees))
-    return report
+    split = policy_split(spark, data_dir, SEGMENT)
+    scored = score_by_scope(segment_forests(spark, data_dir, trees), _test_rows(split), ["ID", SEGMENT, "y"])
+    return holdout_report(split, scored, r2=False)
 
 
 def predict_by_segment(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> DataFrame:

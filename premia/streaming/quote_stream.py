@@ -21,24 +21,14 @@ from premia.plans.pricing import PRICED_COLUMNS, price_features
 from premia.plans.quote_features import quote_features
 from premia.session import run_dir
 from premia.sources.quotes import flatten_quotes
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from premia.streaming.files import arriving_rows, state_on_disk
 
 
 def start_quote_pricing(spark: SparkSession, source: str, scopes, out: str, checkpoint: str,
                         as_of: dt.date | str | None = None,
                         files_per_trigger: int | None = None, available_now: bool = True):
     """Start the pricing stream from ``source`` (a folder or file of request Parquet) into ``out``."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if not _is_dir(spark, source):
-        # A single file: the file source watches folders, so watch the file's name in its folder.
-        reader = reader.option("basePath", source.rsplit("/", 1)[0])
-        source = source + "*"
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    requests = reader.parquet(source).dropDuplicates(["quote_id"])
+    requests = arriving_rows(spark, source, files_per_trigger).dropDuplicates(["quote_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Each segment's model reads the batch; without this each would de-duplicate again.
@@ -49,18 +39,8 @@ def start_quote_pricing(spark: SparkSession, source: str, scopes, out: str, chec
 
     writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with state_on_disk(spark):
         return writer.start()
-    finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
 def read_priced(spark: SparkSession, out: str) -> DataFrame:
