@@ -2,7 +2,7 @@
 
 A policy (``ID``) has one row per renewal.  Collapsing keeps the latest row's
 attributes and replaces the premium by the mean over every renewal.  Both parts
-are computed in one hash aggregation on the key: Spark combines rows map-side
+are computed in one aggregation on the key: Spark combines rows map-side
 before the shuffle, so a fleet policy holding a large share of all rows sends
 one partial row per input partition instead of all its rows to one task (a
 ranking window over the key would do the latter).
