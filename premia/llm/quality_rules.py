@@ -5,6 +5,10 @@ taken per language and source; they merge into one sketch per language and one
 over all, which smaller groups lean on.  A document fails where a measure lies
 far outside what is usual in its group, or breaks a fixed base rule: fewer than
 10 words, or over a fifth of the words in repeated five-word windows.
+
+What is usual is told by the median and the lower quartile, which noise in up to
+half of the texts hardly moves.  A source with still more noise is held to
+the limits of its language.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ WINDOW = 5
 MEASURES = ("symbol_share", "line_share", "word_length")
 #: Groups with fewer texts also use the sketch of their language.
 GROUP_ROWS = 200
-#: A measure is out of range beyond this many times the distance from the median to the ninth decile,
+#: A measure is out of range beyond the median by this many times the distance from the lower quartile to the median,
 REACH = 6.0
 #: and by at least this much, so that groups without any noise do not reject a single sign of it.
 ROOM = {"symbol_share": 0.05, "line_share": 0.3, "word_length": 8.0}
@@ -95,10 +99,14 @@ def thresholds(measures: DataFrame) -> DataFrame:
     wider = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     wider = wider.withColumnRenamed("lang", "__lang")
 
+    def usual(sketch: Column, m: str) -> Column:
+        at = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.5)))
+        return let(at, lambda q: q[1] + F.greatest((q[1] - q[0]) * REACH, F.lit(ROOM[m])))
+
     def limit(m: str) -> Column:
-        sketch = F.when(F.col("n") >= GROUP_ROWS, F.col(m)).otherwise(F.col(f"all_{m}"))
-        at = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.5), F.lit(0.9)))
-        return let(at, lambda q: q[1] + F.greatest((q[1] - q[0]) * REACH, F.lit(ROOM[m]))).alias(f"__max_{m}")
+        of_language = usual(F.col(f"all_{m}"), m)
+        own = F.when(F.col("n") >= GROUP_ROWS, usual(F.col(m), m))
+        return F.least(own, of_language).alias(f"__max_{m}")
 
     return written(sketches.join(wider, F.col("lang").eqNullSafe(F.col("__lang"))).select(
         F.col("lang").alias("__lang"), F.col("source").alias("__source"), *[limit(m) for m in MEASURES]),

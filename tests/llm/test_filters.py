@@ -57,6 +57,17 @@ def test_noise_fails_where_a_source_is_clean(spark):
     assert of_good_quality(rows.limit(0)).count() == 0
 
 
+def test_noise_fails_however_much_of_a_source_it_is(spark):
+    # All texts are made up, those with signs between their words as noise.
+    plain = lambda i: " ".join(f"word{i * k} text{k}." for k in range(1, 20))
+    noise = lambda i: " ".join(f"a{i * k}##" for k in range(1, 40))
+    rows = [(source, n % 100 < percent) for source, percent in (("fair", 0), ("poor", 15), ("bad", 70)) for n in range(300)]
+    frame = spark.createDataFrame([(i, noise(i + 1) if noisy else plain(i + 1), "en", source)
+                                   for i, (source, noisy) in enumerate(rows)],
+                                  "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in of_good_quality(frame).collect()} == {i for i, (_, noisy) in enumerate(rows) if not noisy}
+
+
 def test_personal_data_spans(spark):
     # All addresses, numbers and keys here are made up.
     text = ("é mail a.b@c-d.example.org, x@y 1.2.3.4.5.6.7.8 300.1.1.1 card 4111 1111 1111 1111 or 4111 1111 1111 1112 "
