@@ -1,14 +1,15 @@
 """Quality rules with thresholds that follow each language and source.
 
 Every text gets a few measures of noise.  Quantile sketches of the measures are
-taken per language and source; they merge into one sketch per language and one
-over all, which smaller groups lean on.  A document fails where a measure lies
-far outside what is usual in its group, or breaks a fixed base rule: fewer than
-10 words, or over a fifth of the words in repeated five-word windows.
+taken per language and source; they merge into one sketch per language.  A
+document fails where a measure lies far outside what is usual in its source or
+in its language, or breaks a fixed base rule: fewer than 10 words, or over a
+fifth of the words in repeated five-word windows.
 
 What is usual is told by the median and the lower quartile, which noise in up to
 half of the texts hardly moves.  A source with still more noise is held to
-the limits of its language.
+the limits of its language.  The limits depend on shares of texts, never on
+their number, so a verdict stays when the same kinds of texts grow in volume.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 MEASURES = ("symbol_share", "line_share", "word_length")
-#: Groups with fewer texts also use the sketch of their language.
-GROUP_ROWS = 200
 #: A measure is out of range beyond the median by this many times the distance from the lower quartile to the median,
 REACH = 6.0
 #: and by at least this much, so that groups without any noise do not reject a single sign of it.
@@ -94,19 +93,17 @@ def measured(docs: DataFrame) -> DataFrame:
 def thresholds(measures: DataFrame) -> DataFrame:
     """Upper limits per (lang, source), from the measures of all texts that pass the base rules."""
     sketches = written(measures.where("not __m.base_failed").groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.col(f"__m.{m}")).alias(m) for m in MEASURES]),
+        *[F.kll_sketch_agg_double(F.col(f"__m.{m}")).alias(m) for m in MEASURES]),
         "quality-sketches")
     wider = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     wider = wider.withColumnRenamed("lang", "__lang")
 
-    def usual(sketch: Column, m: str) -> Column:
+    def usual(sketch: str, m: str) -> Column:
         at = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.5)))
         return let(at, lambda q: q[1] + F.greatest((q[1] - q[0]) * REACH, F.lit(ROOM[m])))
 
     def limit(m: str) -> Column:
-        of_language = usual(F.col(f"all_{m}"), m)
-        own = F.when(F.col("n") >= GROUP_ROWS, usual(F.col(m), m))
-        return F.least(own, of_language).alias(f"__max_{m}")
+        return F.least(usual(m, m), usual(f"all_{m}", m)).alias(f"__max_{m}")
 
     return written(sketches.join(wider, F.col("lang").eqNullSafe(F.col("__lang"))).select(
         F.col("lang").alias("__lang"), F.col("source").alias("__source"), *[limit(m) for m in MEASURES]),

@@ -68,6 +68,18 @@ def test_noise_fails_however_much_of_a_source_it_is(spark):
     assert {r.doc_id for r in of_good_quality(frame).collect()} == {i for i, (_, noisy) in enumerate(rows) if not noisy}
 
 
+def test_repeating_all_rows_changes_no_verdict(spark):
+    # All texts are made up, those with signs or very long words as noise.
+    text = lambda i, size, sign="": " ".join(f"{i * k:0{size}d}{sign}" for k in range(1, 20))
+    rows = [(text(i + 1, 6), "short") for i in range(50)] + [(text(i + 1, 25), "long") for i in range(80)]
+    rows += [(text(i + 1, 6, "##"), "short") for i in range(9)] + [(text(i + 1, 25), "short") for i in range(3)]
+    frame = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(rows)],
+                                  "doc_id long, text string, lang string, source string")
+    repeated = frame.crossJoin(spark.range(10).select()).select(*frame.columns)
+    kept = [{r.doc_id for r in of_good_quality(some).collect()} for some in (frame, repeated)]
+    assert kept == [set(range(130))] * 2
+
+
 def test_personal_data_spans(spark):
     # All addresses, numbers and keys here are made up.
     text = ("é mail a.b@c-d.example.org, x@y 1.2.3.4.5.6.7.8 300.1.1.1 card 4111 1111 1111 1111 or 4111 1111 1111 1112 "
