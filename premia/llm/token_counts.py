@@ -71,10 +71,13 @@ def token_counts(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2"
         "block"), "tokens")
     spread = blocks.repartition(spark.sparkContext.defaultParallelism * 4)
     found = written(document_starts(spread, end_id, dtype, lead, block_tokens), "document-starts")
+    # The scan over a file's blocks sees a few numbers of each; the starts themselves stay where they are.
     order = Window.partitionBy("path").orderBy("block")
-    after = F.min(F.get("starts", F.lit(0))).over(order.rowsBetween(1, Window.unboundedFollowing))
-    before = F.coalesce(F.sum(F.size("starts")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    stitched = found.select("path", "starts", "heads", F.coalesce(after, "tokens").alias("after"), before.alias("before"))
+    after = F.min("first").over(order.rowsBetween(1, Window.unboundedFollowing))
+    before = F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    seams = written(found.select("path", "block", "tokens", F.get("starts", F.lit(0)).alias("first"), F.size("starts").alias("n"))
+                    .select("path", "block", F.coalesce(after, "tokens").alias("after"), before.alias("before")), "block-seams")
+    stitched = found.join(seams, ["path", "block"])
     return stitched.select("path", "starts", "after", "before", "heads", F.posexplode("starts").alias("i", "start")).select(
         F.col("path").alias("file"), (F.col("before") + F.col("i")).alias("position"), "start",
         (F.coalesce(F.get("starts", F.col("i") + 1), "after") - F.col("start")).alias("n_tokens"),

@@ -69,3 +69,12 @@ def test_documents_across_blocks(spark, tmp_path, block):
     found = sorted((os.path.basename(r.file), r.position, r.start, r.n_tokens, r["head"][0]) for r in rows)
     assert found == [("a.bin", 0, 0, 3, 5), ("a.bin", 1, 3, 1, 9), ("a.bin", 2, 4, 2, 7), ("a.bin", 3, 6, 9, 1),
                      ("b.bin", 0, 0, 3, 1), ("d.bin", 0, 0, 1, 9)]
+
+
+def test_document_starts_of_one_file_are_not_gathered(spark, tmp_path, capsys):
+    (tmp_path / "a.bin").write_bytes(np.array([5, 9] * 500, "<u2").tobytes())
+    counts = token_counts(spark, f"file://{tmp_path}", 9, lead=1, block_tokens=7)
+    assert [r.position for r in counts.orderBy("start").collect()] == list(range(500))
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Window" not in plan and "hashpartitioning" not in plan
