@@ -129,6 +129,15 @@ def test_validation_curve_falls(spark):
     assert len(curve) == ROUNDS and curve.rmse.iloc[-1] < curve.rmse.iloc[0]
 
 
+def test_pooled_network_beats_the_mean_of_every_segment(spark):
+    report = mlp_jobs.fit_mlp_pooled(spark, data_dir(SF)).toPandas().set_index("segment")
+    policies = training.policy_split(spark, data_dir(SF), None).where(F.col(SEGMENT).isNotNull()).toPandas()
+    for code, rows in policies.groupby(SEGMENT):
+        mean = rows[~rows.is_test].Premium.mean()
+        if (name := SEGMENT_NAMES.get(int(code))) is not None:
+            assert report.loc[name, "mse"] < ((rows[rows.is_test].Premium - mean) ** 2).mean()
+
+
 def test_network_history_falls(spark):
     hist = mlp_jobs.training_history(spark, data_dir(SF)).orderBy("epoch").toPandas()
     assert list(hist.epoch) == list(range(1, 11))
