@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from premia.functions.dates import parse_date_dmy
+from premia.sources.delimited import read_delimited
 
 DELIVERY_KEY = ["source_file", "line_no"]
 DATE_COLUMNS = [
@@ -63,20 +64,15 @@ def read_renewals(spark: SparkSession, path: str) -> DataFrame:
 def read_renewals_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read semicolon-separated renewal CSV files with a header; empty and NA are missing.
 
-    Columns are found by their names in the header, which all files share.
-    Fields may hold quoted separators, doubled quotes and line breaks.  The
-    delivery file becomes ``source_file``.  ``line_no`` numbers a file's records
-    in ascending order, with gaps: a file is read in one piece, so the order of
-    reading is the order in the file.
+    Columns are found by their names in each file's header.  Fields may hold
+    quoted separators, doubled quotes and line breaks.  The delivery file becomes
+    ``source_file`` and the line where a record begins ``line_no``.  Large files
+    are read by many tasks.
     """
-    read = (
-        spark.read.option("sep", ";").option("header", True).option("multiLine", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    )
+    read = read_delimited(spark, path, RAW_COLUMNS)
     typed = [F.when(~F.col(f.name).isin("", "NA"), F.col(f.name)).try_cast(f.dataType).alias(f.name)
              for f in RAW_SCHEMA.fields]
-    return read.select(*typed, F.col("_metadata.file_path").alias("source_file"),
-                       F.monotonically_increasing_id().alias("line_no"))
+    return read.select(*typed, *DELIVERY_KEY)
 
 
 def drop_redeliveries(df: DataFrame) -> DataFrame:
