@@ -1,10 +1,11 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from premia.operators.preprocess import Preprocessor, PreprocessorModel, long_slots
-from premia.operators.split import epoch_batches, holdout_split
+from premia.operators.split import epoch_batches, holdout_split, permuted
 from premia.plans import preparation as pp
 from tests.helpers import data_dir, duck, same_rows, spark_pdf
 
@@ -63,22 +64,32 @@ def test_epoch_batches_cover_every_policy(spark):
     assert not (orders[1] == orders[2]).all()
 
 
-def test_epoch_batch_positions_match_a_full_ranking(spark):
+def test_epoch_positions_have_no_gaps_and_need_one_numbering(spark, capsys):
     # Keys include zero, negatives and extremes of the long range.
     keys = list(range(-300, 2700, 3)) + [1, -(2 ** 63), 2 ** 63 - 1]
     f = spark.createDataFrame([(k,) for k in keys], "ID long")
-    got = epoch_batches(f, "ID", epochs=4, shards=3, size=5, seed=7).toPandas()
-    per_epoch = f.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(4))))
-    want = per_epoch.select(
-        "ID", "epoch", F.pmod(F.xxhash64(F.lit(7), F.col("ID")), F.lit(3)).cast("int").alias("shard"),
-        F.xxhash64(F.lit(7), F.col("epoch"), F.col("ID")).alias("o")).toPandas()
-    want = want.sort_values(["epoch", "shard", "o", "ID"])
-    want["position"] = want.groupby(["epoch", "shard"]).cumcount()
-    want["batch"] = want["position"] // 5
-    cols = ["ID", "epoch", "shard", "batch", "position"]
-    a = got[cols].sort_values(["ID", "epoch"]).reset_index(drop=True).astype("int64")
-    b = want[cols].sort_values(["ID", "epoch"]).reset_index(drop=True).astype("int64")
-    assert a.equals(b)
+    batches = lambda rows, epochs: epoch_batches(rows, "ID", epochs=epochs, shards=3, size=5, seed=7)
+    got = batches(f, 4).toPandas().sort_values(["ID", "epoch"]).reset_index(drop=True)
+    for _, rows in got.groupby(["epoch", "shard"]):
+        assert sorted(rows.position) == list(range(len(rows))) and (rows.batch == rows.position // 5).all()
+    assert got.groupby("ID").shard.nunique().eq(1).all() and not got.duplicated(["ID", "epoch"]).any()
+    again = batches(f.repartition(7), 4).toPandas().sort_values(["ID", "epoch"]).reset_index(drop=True)
+    assert again.equals(got)
+    shuffles = []
+    for epochs in (1, 50):
+        batches(f, epochs).explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange"))
+    assert shuffles[0] == shuffles[1] > 0
+
+
+def test_permutations_are_one_to_one_and_even():
+    for n in [*range(1, 60), 997, 4096, 4097]:
+        found = permuted(np.arange(n), np.full(n, n), np.full(n, 9))
+        assert sorted(found) == list(range(n))
+    n, seeds = 20, np.arange(20_000)
+    for number in (0, 7):
+        places = permuted(np.full(len(seeds), number), np.full(len(seeds), n), seeds)
+        assert np.abs(np.bincount(places, minlength=n) / 1000 - 1).max() < 0.15
 
 
 def test_feature_slot_names_and_by_segment(spark):
