@@ -17,6 +17,9 @@ from premia.functions.labels import ALL
 from premia.operators.quantiles import quantile_columns
 from premia.operators.smalltables import checked_broadcast, join_null_safe
 
+#: Half the width of a density curve's boxes, in units of sqrt(2) times the bandwidth, and terms of the series in each.
+BOX_REACH, MOMENTS = 0.25, 16
+
 
 def with_overall(df: DataFrame, group: Column, name: str = "segment") -> DataFrame:
     """Each row once under its group and once under 'All' (a rollup without Expand)."""
@@ -120,32 +123,39 @@ def histogram(df: DataFrame, value: str, group: str, bins: int = 20) -> DataFram
 def density_curve(df: DataFrame, value: str, group: str, points: int = 200, bins: int = 20) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max, scaled to histogram counts.
 
-    Bandwidth: sample standard deviation * n^(-1/5).  Only groups with at least
-    two distinct values.  Equal values are aggregated first; each distinct
-    value is then paired with the grid points inside the scan's generated code
-    and summed per (group, point) by a hash aggregation that combines map-side,
-    so a task ships at most ``points`` partial rows per group and the pairs are
-    never materialised or shuffled.  (One running sum per point in a single
-    wide aggregate would be equivalent, but its generated method is too large
-    for the JIT and runs several times slower.)
+    Bandwidth h: sample standard deviation * n^(-1/5).  Only groups with at
+    least two distinct values.  The sum over all values is a fast Gauss transform
+    (Greengard and Strain, 1991; in powers after Yang et al., 2003).  With
+    distances in units of sqrt(2) h, a value at t and a grid point at s from the
+    centre of the value's box contribute
+
+        exp(-(s - t)^2) = exp(-s^2) * sum over k of (2 s)^k / k! * t^k exp(-t^2)
+
+    so each box needs only the sums of t^k exp(-t^2), and grid points meet boxes
+    instead of values.  Boxes reach BOX_REACH to both sides; what is left out
+    after MOMENTS terms is below 1e-14 per value.
     """
     b = _bounds(df, value, group).where(F.col("_min") < F.col("_max")).select(
-        group, "_min", "_max", "_n",
-        (F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"))
-    b = checked_broadcast(b)
-    counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    j = join_null_safe(counted, b, [group])
-    step = (F.col("_max") - F.col("_min")) / (points - 1)
-    paired = j.select(group, "_min", "_max", "_h", value, "_c",
-                      F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    grid = F.col("_min") + F.col("point") * step
-    per_point = paired.groupBy(group, "_min", "_max", "_h", "point").agg(
-        F.sum(F.col("_c") * F.exp(-0.5 * F.pow((grid - F.col(value)) / F.col("_h"), 2))).alias("_s"))
-    norm = 1.0 / math.sqrt(2.0 * math.pi)
+        group, "_min", "_max",
+        (F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)) * math.sqrt(2.0)).alias("_unit"))
+    placed = join_null_safe(df.where(F.col(value).isNotNull()).select(group, value), checked_broadcast(b), [group])
+    from_min = (F.col(value) - F.col("_min")) / F.col("_unit")
+    boxed = placed.withColumn("_box", F.floor(from_min / (2 * BOX_REACH)))
+    boxed = boxed.withColumn("_t", from_min - (F.col("_box") + 0.5) * (2 * BOX_REACH))
+    moments = boxed.groupBy(group, "_min", "_max", "_unit", "_box").agg(*[
+        F.sum(F.exp(-F.col("_t") * F.col("_t")) * F.pow("_t", F.lit(k))).alias(f"_m{k}") for k in range(MOMENTS)])
     x = F.when(F.col("point") == points - 1, F.col("_max")).otherwise(
         F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / (points - 1))
-    y = F.col("_s") * F.lit(norm) / F.col("_h") * (F.col("_max") - F.col("_min")) / bins
-    return per_point.select(group, F.col("point").cast("int").alias("point"), x.alias("x"), y.alias("y"))
+    met = moments.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
+        "_s", (x - F.col("_min")) / F.col("_unit") - (F.col("_box") + 0.5) * (2 * BOX_REACH))
+    series = F.col(f"_m{MOMENTS - 1}")
+    for k in range(MOMENTS - 1, 0, -1):
+        series = F.col(f"_m{k - 1}") + 2 * F.col("_s") / k * series
+    # Beyond 26 units the factor is below the smallest double, while the series may overflow.
+    near = F.when(F.abs("_s") < 26, F.exp(-F.col("_s") * F.col("_s")) * series).otherwise(0.0)
+    total = met.groupBy(group, "_min", "_max", "_unit", "point").agg(F.sum(near).alias("_total"))
+    y = F.col("_total") / F.col("_unit") / math.sqrt(math.pi) * (F.col("_max") - F.col("_min")) / bins
+    return total.select(group, F.col("point").cast("int").alias("point"), x.alias("x"), y.alias("y"))
 
 
 def distribution_by_category(df: DataFrame, value: str, group: str, cats: Sequence[str]) -> DataFrame:

@@ -1,5 +1,9 @@
+import math
+
+import numpy as np
 import pytest
 
+from premia.operators.explore import density_curve
 from premia.plans import exploration as ex
 from tests.helpers import data_dir, duck, same_rows, spark_pdf
 
@@ -47,3 +51,19 @@ def test_approx_quantiles_within_rank_error(spark):
     for q, v in got[got.segment == "All"][["q", "premium"]].itertuples(index=False):
         rank = np.searchsorted(allp, v, side="right")
         assert abs(rank - np.ceil(q * n)) <= 0.01 * n + 1
+
+
+def test_density_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(2)
+    groups = {"even": rng.normal(300, 50, 3000), "far value": np.r_[rng.normal(0, 1, 500), 1e4], "two": np.array([1.0, 2.0]),
+              "repeated": np.repeat([5.0, 7.5, 40.0], [300, 1, 20]), "one": np.array([3.0, 3.0])}
+    rows = [(name, float(v)) for name, values in groups.items() for v in values] + [("even", None)]
+    found = density_curve(spark.createDataFrame(rows, "name string, v double"), "v", "name").toPandas()
+    assert sorted(set(found.name)) == ["even", "far value", "repeated", "two"]
+    for name, curve in found.groupby("name"):
+        x, curve = groups[name], curve.sort_values("point")
+        h = x.std(ddof=1) * len(x) ** -0.2
+        grid = np.linspace(x.min(), x.max(), 200)
+        direct = np.exp(-((grid[:, None] - x) / h) ** 2 / 2).sum(axis=1) / h / math.sqrt(2 * math.pi) * (x.max() - x.min()) / 20
+        np.testing.assert_allclose(curve.x, grid, rtol=1e-12)
+        np.testing.assert_allclose(curve.y, direct, rtol=1e-9, atol=1e-9)
