@@ -17,6 +17,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def arriving_rows(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """The rows of a Parquet folder or file as a stream."""
     reader = spark.readStream.schema(spark.read.parquet(source).schema)

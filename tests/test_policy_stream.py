@@ -1,9 +1,13 @@
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from premia.plans.policy_features import collapsed_policies
 from premia.plans.policy_jobs import collapse_renewals
 from premia.sources.renewals import RAW_SCHEMA
-from premia.streaming.policy_stream import maintain_policy_table, read_policy_table, start_policy_table
+from premia.streaming import policy_stream
+from premia.streaming.policy_stream import current_folders, maintain_policy_table, read_policy_table, start_policy_table
 from tests.helpers import data_dir, same_rows, spark_pdf
 
 SCHEMA = RAW_SCHEMA.simpleString()[7:-1].replace(":", " ").replace(",", ", ") + ", source_file string, line_no int"
@@ -42,3 +46,28 @@ def test_streamed_table_equals_the_collapse_of_all_deliveries(spark):
     for folder in ("sf0.01", "odd"):
         same_rows(spark_pdf(maintain_policy_table(spark, data_dir(folder))),
                   spark_pdf(collapse_renewals(spark, data_dir(folder))))
+
+
+def test_summaries_are_merged_level_by_level_also_after_a_failure(spark, tmp_path, monkeypatch):
+    source, table, checkpoint = (os.path.join(tmp_path, n) for n in ("in", "table", "checkpoint"))
+    run = lambda: start_policy_table(spark, source, table, checkpoint, files_per_trigger=1, fanout=2).awaitTermination()
+    for i in range(7):
+        _deliver(spark, source, [(i % 3, f"1/3/{2010 + i}", 10.0 * i, "f", i), (7, f"2/5/{2020 - i}", None, "g", i)])
+    run()
+    batches = len([n for n in os.listdir(table) if len(set(n.removeprefix("batches=").split("-"))) == 1])
+    assert batches >= 7 and len(current_folders(spark, table)) == bin(batches).count("1")
+
+    # The next run fails within a merge, and the one after it takes over.
+    whole = policy_stream.merged
+    def fail(summaries):
+        raise RuntimeError("made to fail")
+    monkeypatch.setattr(policy_stream, "merged", fail)
+    _deliver(spark, source, [(1, "1/3/2030", 500.0, "h", 1)])
+    _deliver(spark, source, [(2, "1/3/2030", 700.0, "h", 2)])
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(policy_stream, "merged", whole)
+    run()
+    got = spark_pdf(read_policy_table(spark, table).drop("Date_last_renewal"))
+    same_rows(got, spark_pdf(collapsed_policies(spark.read.parquet(source)).select(*got.columns)))
+    assert read_policy_table(spark, os.path.join(tmp_path, "nothing")).count() == 0
