@@ -35,12 +35,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def stored_table(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame],
-                 variant: str = "") -> DataFrame:
+                 variant: str = "", partition_by: str | None = None) -> DataFrame:
     """Read ``name`` for this input snapshot from the work folder, building and writing it once.
 
     The table is written to a fresh folder and renamed into place, so readers
     never see a half-written table; if another run wins the rename, its copy
-    (built from the same inputs) is used.
+    (built from the same inputs) is used.  Filters on ``partition_by`` read only
+    the files of the values that they ask for.
     """
     if not spark.conf.get(WORKDIR_CONF, None) and checkpoint_dir(spark) is None:
         return materialize(build())
@@ -51,7 +52,7 @@ def stored_table(spark: SparkSession, name: str, inputs: Sequence[str], build: C
     fs, p = _fs(spark, final)
     if not fs.exists(p):
         staging = f"{final}.staging-{uuid.uuid4().hex}"
-        build().write.parquet(staging)
+        build().write.parquet(staging, partitionBy=partition_by)
         _, sp = _fs(spark, staging)
         fs.mkdirs(p.getParent())
         if not fs.rename(sp, p) and not fs.exists(p):

@@ -244,9 +244,15 @@ def fit_forest_by_segment(spark: SparkSession, data_dir: str, trees: int = JOB_T
     return holdout_report(split, scored, r2=False)
 
 
+def policies_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of every policy, stored by segment: a model reads the policies of its own segment alone."""
+    return stored_table(
+        spark, "policies_by_segment", [renewals_path(data_dir)],
+        lambda: load_policy_features(spark, data_dir).select("ID", SEGMENT, "Premium", *POLICY_NUMERICS, *POLICY_CATEGORICALS),
+        partition_by=SEGMENT)
+
+
 def predict_by_segment(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> DataFrame:
     """Every policy scored by its own segment's saved preprocessor and model (NULL when it has none)."""
     scopes = segment_price_models(spark, data_dir, rounds)
-    rows = load_policy_features(spark, data_dir).select(
-        "ID", SEGMENT, "Premium", *POLICY_NUMERICS, *POLICY_CATEGORICALS)
-    return score_every_row(scopes, rows, ["ID", SEGMENT, "Premium"])
+    return score_every_row(scopes, policies_by_segment(spark, data_dir), ["ID", SEGMENT, "Premium"])

@@ -53,7 +53,7 @@ def test_segment_models_beat_training_mean_and_reload(spark):
     same_rows(a, b, rel=0, abs_tol=0)
 
 
-def test_routed_scoring_equals_each_segment_alone(spark):
+def test_routed_scoring_equals_each_segment_alone(spark, capsys):
     scopes = training.segment_price_models(spark, data_dir(SF), ROUNDS)
     routed = training.predict_by_segment(spark, data_dir(SF), rounds=ROUNDS)
     f = load_policy_features(spark, data_dir(SF))
@@ -63,6 +63,10 @@ def test_routed_scoring_equals_each_segment_alone(spark):
         mine = spark_pdf(routed.where(F.col(SEGMENT) == int(s.name)).select("ID", "prediction"))
         same_rows(mine, alone)
     assert routed.where(F.col(SEGMENT).isNull() & F.col("prediction").isNotNull()).count() == 0
+    capsys.readouterr()
+    routed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("PartitionFilters: [") - plan.count("PartitionFilters: []")
 
 
 def test_error_by_delivery_covers_every_held_out_renewal(spark):
