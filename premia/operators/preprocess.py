@@ -10,6 +10,9 @@ constant column, NULL stays NULL.  Each categorical gets one indicator per
 value seen at fitting time, values in ascending order of their own type
 (integers numerically, text by code point), NULL a value of its own sorted
 last; a value never seen is an error.
+
+Few values become one expression each, inside generated code.  A wide vocabulary is
+looked up in a dictionary instead and gives sparse vectors with the same slots.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -27,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_LABEL = "null"
+#: Values of all categoricals together from which on they are looked up in a dictionary.
+WIDE = 500
 
 
 def _is_integral(dtype: T.DataType) -> bool:
@@ -119,15 +125,17 @@ class PreprocessorModel(Model, _PreprocessorParams, DefaultParamsReadable, Defau
     def fitted(self) -> dict:
         return json.loads(self.getOrDefault("state"))
 
-    def _blocks(self, missing: float | None) -> tuple[list, list]:
-        s = self.fitted
-        nums = []
+    def _numbers(self, missing: float | None) -> list[Column]:
+        s, nums = self.fitted, []
         for c, m, sd in zip(s["numeric"], s["means"], s["stds"]):
             e = (F.col(c).cast("double") - F.lit(m)) / F.lit(sd) if m is not None else F.lit(None).cast("double")
             if missing is not None:
                 e = F.coalesce(e, F.lit(missing))
             nums.append(e)
-        cats = []
+        return nums
+
+    def _blocks(self, missing: float | None) -> tuple[list, list]:
+        s, nums, cats = self.fitted, self._numbers(missing), []
         for c in s["categorical"]:
             text = F.col(c).cast("string")
             for v in s["vocab"][c]:
@@ -153,8 +161,34 @@ class PreprocessorModel(Model, _PreprocessorParams, DefaultParamsReadable, Defau
             ok = ok & F.when(text.isNull(), F.lit(allow_null)).otherwise(F.coalesce(in_vocab, F.lit(False)))
         return ok
 
+    def is_wide(self) -> bool:
+        return sum(map(len, self.fitted["vocab"].values())) >= WIDE
+
+    def with_sparse_slots(self, dataset: DataFrame, output: str, missing: float) -> DataFrame:
+        """``dataset`` with the slots as sparse vectors in ``output``; categories never seen raise an error."""
+        s = self.fitted
+        numbers = {f"__number_{c}": number for c, number in zip(s["numeric"], self._numbers(missing))}
+        held = {c: values for c, values in s["vocab"].items() if values}
+        # A mark in front tells the text "null" from a missing value.
+        marked = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(NULL_LABEL)).alias(f"__text_{c}") for c in held]
+        names = {kind: [f"__{kind}_{c}" for c in held] for kind in ("text", "index", "slots")}
+        rows = dataset.select("*", *marked).withColumns(numbers)
+        if held:
+            labels = [[NULL_LABEL if v is None else f"={v}" for v in values] for values in held.values()]
+            rows = StringIndexerModel.from_arrays_of_labels(
+                labels, inputCols=names["text"], outputCols=names["index"], handleInvalid="error").transform(rows)
+            # The encoder needs the number of values; their names, which can be any text, only get in its way.
+            rows = rows.withColumns({name: F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(values)}})
+                                     for name, values in zip(names["index"], labels)})
+            rows = OneHotEncoder(inputCols=names["index"], outputCols=names["slots"], dropLast=False).fit(rows).transform(rows)
+        parts = [*numbers, *names["slots"]] if s["order"] == "numeric_first" else [*names["slots"], *numbers]
+        rows = VectorAssembler(inputCols=parts, outputCol="__vector", handleInvalid="keep").transform(rows)
+        return rows.withColumn(output, F.col("__vector")).select(*dict.fromkeys([*dataset.columns, output]))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         missing = self.getOrDefault("missingValue")
+        if self.is_wide():
+            return self.with_sparse_slots(dataset, self.getOrDefault("outputCol"), missing)
         vec = array_to_vector(self.slot_array(missing))
         checked = F.when(self.seen(), vec).otherwise(F.raise_error(F.lit("category value not seen when fitting")))
         return dataset.withColumn(self.getOrDefault("outputCol"), checked)

@@ -83,20 +83,24 @@ class Scope:
     family: str
     two_sided: bool = False
 
-    def vector(self) -> Column:
-        return two_sided_vector(self.preprocessor) if self.two_sided else tree_vector(self.preprocessor)
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the model's input in ``features``."""
+        if self.preprocessor.is_wide() and not self.two_sided:
+            return self.preprocessor.with_sparse_slots(rows, "features", LOW_SENTINEL)
+        make = two_sided_vector if self.two_sided else tree_vector
+        return rows.withColumn("features", make(self.preprocessor))
 
     def score(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         """(keep..., prediction) for rows whose categories the preprocessor has seen."""
         ok = rows.where(self.preprocessor.seen())
-        vec = ok.select(*keep, self.vector().alias("features"))
+        vec = self.with_features(ok).select(*keep, "features")
         return self.model.transform(vec).select(*keep, "prediction")
 
 
 def fit_scope(name: str, rows: DataFrame, pre: PreprocessorModel, params, label: str,
               two_sided: bool = False) -> Scope:
     scope = Scope(name, pre, None, family_of(params), two_sided)
-    train = rows.select(scope.vector().alias("features"), F.col(label).cast("double").alias("label"))
+    train = scope.with_features(rows).select("features", F.col(label).cast("double").alias("label"))
     scope.model = estimator_for(params).fit(train)
     return scope
 

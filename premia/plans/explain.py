@@ -90,8 +90,8 @@ def rank_importances(spark: SparkSession, data_dir: str, rounds: int = tr.JOB_RO
 def validation_curve(spark: SparkSession, data_dir: str, rounds: int = tr.JOB_ROUNDS) -> DataFrame:
     """Held-out rmse of the pooled leaf-limited model truncated after each boosting round."""
     scope, split = tr.leaf_limited_pooled(spark, data_dir, rounds)
-    test = split.where(F.col("is_test")).select(scope.vector().alias("features"),
-                                                 F.col("Premium").cast("double").alias("label"))
+    test = scope.with_features(split.where(F.col("is_test"))).select(
+        "features", F.col("Premium").cast("double").alias("label"))
     losses = scope.model.evaluateEachIteration(test, "squared")
     rows = [(i + 1, float(v) ** 0.5) for i, v in enumerate(losses)]
     return spark.createDataFrame(rows, "round int, rmse double")

@@ -92,6 +92,36 @@ def test_permutations_are_one_to_one_and_even():
         assert np.abs(np.bincount(places, minlength=n) / 1000 - 1).max() < 0.15
 
 
+def odd_categories(spark, n: int):
+    """Made-up rows: text with nulls, the text "null", blanks and ``n`` other values, and a number of few values."""
+    values = [None, "null", "", " x", "=", *[f"make {i}" for i in range(n)]]
+    rows = [(i, float(i % 7) if i % 5 else None, v, i % 3) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "ID long, power double, make string, area int")
+
+
+@pytest.mark.parametrize("order", ["numeric_first", "categorical_first"])
+def test_looked_up_categories_fill_the_same_slots(spark, order):
+    rows = odd_categories(spark, 20)
+    model = Preprocessor(numericCols=["power"], categoricalCols=["make", "area"], order=order).fit(rows)
+    dense = {r.ID: r.features.toArray().tolist() for r in model.with_missing(-9.0).transform(rows).collect()}
+    sparse = model.with_sparse_slots(rows, "features", -9.0)
+    assert sparse.columns == [*rows.columns, "features"]
+    assert {r.ID: r.features.toArray().tolist() for r in sparse.collect()} == dense
+    with pytest.raises(Exception, match="(?i)unseen label"):
+        model.with_sparse_slots(rows.withColumn("make", F.lit("other")), "features", -9.0).collect()
+
+
+def test_a_column_with_100000_values(spark):
+    rows = odd_categories(spark, 100_000)
+    model = Preprocessor(numericCols=["power"], categoricalCols=["make", "area"]).fit(rows)
+    assert model.is_wide() and model.width() == 1 + 100_005 + 3
+    found = model.transform(rows.where("ID IN (0, 1, 77777)")).orderBy("ID").collect()
+    assert all(r.features.size == model.width() and r.features.numNonzeros() <= 3 for r in found)
+    names = [name for _, name, _ in model.slot_names()]
+    assert [names[max(i for i in r.features.indices if i <= 100_005)] for r in found] == ["make_null", "make_null", "make_make 77772"]
+    assert found[0].features != found[1].features
+
+
 def test_feature_slot_names_and_by_segment(spark):
     names = pp.feature_slot_names(spark, data_dir("sf0.001")).toPandas()
     assert set(names.scope) >= {"All", "1", "2", "3", "4"}
