@@ -5,12 +5,6 @@ it comes: the keys of all lines are kept on disk, in RocksDB.  Each micro-batch
 summary per policy that it touches, in a folder of its own: the latest renewal, and
 the sum and number of premiums.  Summaries merge in any order, so late renewals need no
 earlier delivery read again.
-
-Every ``FANOUT`` batches are merged into one folder, every ``FANOUT`` of those into
-a larger one, and so on.  Readers take the largest folders, so the cost of a read
-follows the number of policies, not that of batches.  A folder counts once it is
-complete and is never changed or removed; a restart in the middle of a batch or a
-merge does the same work again.  Merged folders may be deleted once no reader is left.
 """
 
 from __future__ import annotations
@@ -21,12 +15,9 @@ from pyspark.sql import functions as F
 from premia.functions.dates import parse_date_dmy
 from premia.plans.policy_features import renewals_path
 from premia.session import run_dir
-from premia.sources.model_store import path_exists
 from premia.sources.renewals import DELIVERY_KEY, renewal_date_ok
-from premia.streaming.files import arriving_rows, folder_names, state_on_disk
-
-#: Folders of summaries that are merged into the next larger one.
-FANOUT = 10
+from premia.streaming.files import arriving_rows, state_on_disk
+from premia.streaming.summaries import FANOUT, SummaryTable
 
 SUMMARY = """ID bigint, latest struct<year: int, date: date, source_file: string, line_no: int, text: string, Type_risk: int>,
     premiums double, n_premiums bigint, n_renewals bigint"""
@@ -48,61 +39,27 @@ def merged(summaries: DataFrame) -> DataFrame:
         F.max("latest").alias("latest"), *[F.sum(c).alias(c) for c in ("premiums", "n_premiums", "n_renewals")])
 
 
-def _folder(table: str, first: int, last: int) -> str:
-    return f"{table}/batches={first}-{last}"
-
-
-def current_folders(spark: SparkSession, table: str) -> list[str]:
-    """The largest complete folders of summaries that together hold every batch once."""
-    spans = []
-    for name in folder_names(spark, table):
-        if name.startswith("batches=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            first, last = map(int, name.removeprefix("batches=").split("-"))
-            spans.append((first, -last))
-    chosen, reached = [], -1
-    for first, last in sorted(spans):
-        if first > reached:
-            chosen.append(_folder(table, first, -last))
-            reached = -last
-    return chosen
+def policy_summaries(table: str, fanout: int = FANOUT) -> SummaryTable:
+    return SummaryTable(table, SUMMARY, merged, fanout)
 
 
 def read_policy_table(spark: SparkSession, table: str) -> DataFrame:
     """The current table: per policy its latest renewal, mean premium and number of renewals."""
-    folders = current_folders(spark, table)
-    found = spark.read.schema(SUMMARY).parquet(*folders) if folders else spark.createDataFrame([], SUMMARY)
-    return merged(found).select(
+    return policy_summaries(table).read(spark).select(
         "ID", F.col("latest.text").alias("Date_last_renewal"), F.try_divide("premiums", "n_premiums").alias("Premium"),
         "latest.Type_risk", "latest.source_file", "latest.line_no", "n_renewals")
 
 
-def add_summaries(spark: SparkSession, table: str, summaries: DataFrame, batch_id: int, fanout: int = FANOUT) -> None:
-    """Store a batch's summaries, and merge the folders that it completes a set of."""
-
-    def store(df: DataFrame, path: str) -> None:
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            # The stream only commits its state if the batch is read, also when it is replayed.
-            df.write.format("noop").mode("overwrite").save()
-        else:
-            df.write.mode("overwrite").parquet(path)
-
-    store(summaries, _folder(table, batch_id, batch_id))
-    part, size = 1, fanout
-    while (batch_id + 1) % size == 0:
-        first = batch_id + 1 - size
-        parts = [_folder(table, start, start + part - 1) for start in range(first, batch_id + 1, part)]
-        store(merged(spark.read.schema(SUMMARY).parquet(*parts)), _folder(table, first, batch_id))
-        part, size = size, size * fanout
-
-
 def start_policy_table(spark: SparkSession, source: str, table: str, checkpoint: str,
                        files_per_trigger: int | None = None, fanout: int = FANOUT):
     """Start the stream that adds what arrives in ``source`` to the policy table and ends when it has caught up."""
     renewals = arriving_rows(spark, source, files_per_trigger).where(renewal_date_ok()).select(
         *DELIVERY_KEY, "ID", "Date_last_renewal", "Type_risk", "Premium").dropDuplicates(DELIVERY_KEY)
 
+    summaries = policy_summaries(table, fanout)
+
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        add_summaries(batch.sparkSession, table, renewal_summaries(batch), batch_id, fanout)
+        summaries.add(renewal_summaries(batch), batch_id)
 
     with state_on_disk(spark):
         return renewals.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint).trigger(

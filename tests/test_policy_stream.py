@@ -7,7 +7,7 @@ from premia.plans.policy_features import collapsed_policies
 from premia.plans.policy_jobs import collapse_renewals
 from premia.sources.renewals import RAW_SCHEMA
 from premia.streaming import policy_stream
-from premia.streaming.policy_stream import current_folders, maintain_policy_table, read_policy_table, start_policy_table
+from premia.streaming.policy_stream import maintain_policy_table, policy_summaries, read_policy_table, start_policy_table
 from tests.helpers import data_dir, same_rows, spark_pdf
 
 SCHEMA = RAW_SCHEMA.simpleString()[7:-1].replace(":", " ").replace(",", ", ") + ", source_file string, line_no int"
@@ -55,7 +55,7 @@ def test_summaries_are_merged_level_by_level_also_after_a_failure(spark, tmp_pat
         _deliver(spark, source, [(i % 3, f"1/3/{2010 + i}", 10.0 * i, "f", i), (7, f"2/5/{2020 - i}", None, "g", i)])
     run()
     batches = len([n for n in os.listdir(table) if len(set(n.removeprefix("batches=").split("-"))) == 1])
-    assert batches >= 7 and len(current_folders(spark, table)) == bin(batches).count("1")
+    assert batches >= 7 and len(policy_summaries(table).folders(spark)) == bin(batches).count("1")
 
     # The next run fails within a merge, and the one after it takes over.
     whole = policy_stream.merged
