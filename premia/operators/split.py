@@ -27,6 +27,8 @@ from premia.workers import send_by_value
 BUCKET_BITS = 12
 #: Buckets of all shards together when keys are numbered; few enough to look up in every task.
 NUMBERING_BUCKETS = 1 << 16
+#: Buckets of each group when the rows of a few groups are numbered.
+BUCKETS_PER_GROUP = 1 << 13
 FEISTEL_ROUNDS = 6
 
 
@@ -62,21 +64,31 @@ def holdout_split(df: DataFrame, key: str, test: float = 0.2, seed: int = 42, by
     return result.drop(*drop)
 
 
-def numbered(df: DataFrame, key: str, shards: int, seed: int) -> DataFrame:
-    """(key, shard, number, n): each key's shard, its number there from 0 without gaps, and the shard's size.
+def numbered_within(df: DataFrame, key: str, group: str, buckets: int, seed: int) -> DataFrame:
+    """``df`` with ``number``, a seeded place among the rows of the group, from 0 without gaps, and ``n``, their number.
 
     Keys are ranked only within buckets of their hash; bucket counts give each bucket its offset.
+    ``group`` must not be null.
     """
-    hashed = df.select(key, F.pmod(key_hash(key, seed), F.lit(shards)).cast("int").alias("shard"),
-                       key_hash(key, seed, "number").alias("_o"))
-    buckets = max(1, NUMBERING_BUCKETS // shards)
-    hashed = hashed.withColumn("_b", F.pmod(F.col("_o"), F.lit(buckets)))
-    shard = Window.partitionBy("shard")
-    before = shard.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    counts = checked_broadcast(hashed.groupBy("shard", "_b").agg(F.count(F.lit(1)).alias("_c")).select(
-        "shard", "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"), F.sum("_c").over(shard).alias("n")))
-    rank = F.row_number().over(Window.partitionBy("shard", "_b").orderBy("_o", key))
-    return hashed.join(counts, ["shard", "_b"]).select(key, "shard", (F.col("_before") + rank - 1).alias("number"), "n")
+    hashed = df.withColumn("_o", key_hash(key, seed, "number")).withColumn("_b", F.pmod(F.col("_o"), F.lit(buckets)))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = checked_broadcast(hashed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c")).select(
+        group, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"), F.sum("_c").over(whole).alias("n")))
+    rank = F.row_number().over(Window.partitionBy(group, "_b").orderBy("_o", key))
+    return hashed.join(counts, [group, "_b"]).select(*df.columns, (F.col("_before") + rank - 1).alias("number"), "n")
+
+
+def numbered(df: DataFrame, key: str, shards: int, seed: int) -> DataFrame:
+    """(key, shard, number, n): each key's shard, its number there from 0 without gaps, and the shard's size."""
+    sharded = df.select(key, F.pmod(key_hash(key, seed), F.lit(shards)).cast("int").alias("shard"))
+    return numbered_within(sharded, key, "shard", max(1, NUMBERING_BUCKETS // shards), seed)
+
+
+def with_folds(df: DataFrame, key: str, by: str, folds: int, seed: int = 42) -> DataFrame:
+    """``df`` with ``fold``, 1 to ``folds``: each group is dealt into folds whose sizes differ by at most one."""
+    dealt = numbered_within(df, key, by, BUCKETS_PER_GROUP, seed)
+    return dealt.select(*df.columns, (F.col("number") % folds + 1).cast("int").alias("fold"))
 
 
 def permuted(number: np.ndarray, n: np.ndarray, seed: np.ndarray) -> np.ndarray:
