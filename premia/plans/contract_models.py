@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.operators import metrics as M
+from premia.operators.forest_parts import ROWS_PER_PART, fit_forest_parts, score_forest_parts
 from premia.operators.materialize import materialize
 from premia.operators.preprocess import Preprocessor
 from premia.operators.split import holdout_split
@@ -34,9 +35,7 @@ def _fit(split: DataFrame, spec: FeatureSpec, params) -> Scope:
     return fit_scope("all", split.where(~F.col("is_test")), pre, params, spec.label)
 
 
-def _report(scope: Scope, split: DataFrame, label: str) -> DataFrame:
-    test = split.where(F.col("is_test")).withColumn("y", F.col(label))
-    scored = scope.score(test, ["row_key", "y"])
+def _report(scored: DataFrame, split: DataFrame) -> DataFrame:
     n_train = split.where(~F.col("is_test")).agg(F.count(F.lit(1)).alias("n_train"))
     mets = scored.agg(F.count(F.lit(1)).alias("n_test"), *M.metric_aggs("y", "prediction", r2=False)[1:])
     return n_train.crossJoin(mets).select("n_train", "n_test", "mse", "mae", "hit10")
@@ -60,15 +59,20 @@ def train_contract_price_model(spark: SparkSession, data_dir: str, as_of: dt.dat
                                rounds: int = JOB_ROUNDS) -> DataFrame:
     """Boosted trees (rate 0.3, depth 6) on the rich contract features; saved; test metrics."""
     split = _split(build_contract_features(spark, data_dir, as_of), RICH_COLUMNS)
-    return _report(contract_price_model(spark, data_dir, as_of, rounds, split), split, CONTRACT_RICH_SPEC.label)
+    test = split.where(F.col("is_test")).withColumn("y", F.col(CONTRACT_RICH_SPEC.label))
+    return _report(contract_price_model(spark, data_dir, as_of, rounds, split).score(test, ["row_key", "y"]), split)
 
 
-def train_contract_forest(spark: SparkSession, data_dir: str, trees: int = CONTRACT_FOREST.trees) -> DataFrame:
-    """Forest of 100 trees, every feature per split, as deep as allowed, on the basic features; saved."""
+def train_contract_forest(spark: SparkSession, data_dir: str, trees: int = CONTRACT_FOREST.trees,
+                          rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Forest of 100 trees, every feature per split, as deep as allowed, on the basic features; saved in parts."""
     split = _split(build_contract_features_basic(spark, data_dir), BASIC_COLUMNS)
-    scope = _fit(split, CONTRACT_BASIC_SPEC, with_rounds(CONTRACT_FOREST, trees=trees))
-    save_scopes(spark, [scope], run_dir(spark, "train_contract_forest") + "/model")
-    return _report(scope, split, CONTRACT_BASIC_SPEC.label)
+    spec, root = CONTRACT_BASIC_SPEC, run_dir(spark, "train_contract_forest")
+    pre = Preprocessor(numericCols=spec.numeric, categoricalCols=spec.categorical).fit(split)
+    fit_forest_parts(split.where(~F.col("is_test")), "row_key", pre, with_rounds(CONTRACT_FOREST, trees=trees), spec.label,
+                     f"{root}/model", rows_per_part)
+    test = split.where(F.col("is_test")).withColumn("y", F.col(spec.label))
+    return _report(score_forest_parts(test, f"{root}/model", ["row_key", "y"]), split)
 
 
 def price_contract_register(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None,
