@@ -9,6 +9,7 @@ parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,40 +24,71 @@ from premia.session import run_dir
 END_ID = 2
 #: Texts encoded at once; bounds what a task holds.
 BATCH_TEXTS = 200
-#: Words remembered at once by a task.
-KNOWN_WORDS = 300_000
+#: Pieces of text remembered by a worker, and as many again that were not met lately.
+KNOWN_PIECES = 300_000
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: ASCII characters but letters, apostrophes (which may join letters) and "<" (which may begin a special token).
+SIGNS = r"!-&(-;=-@\[-`{-~"
+#: A run of letters, a run of signs, or all the rest of a word with other characters in it.
+PIECE = re.compile(f"[{LETTERS}{SIGNS}]*+[^ \n{LETTERS}{SIGNS}][^ \n]*|[{LETTERS}]+|[{SIGNS}]+")
+
+
+class PieceIds(dict):
+    """Packed token ids of pieces of text, encoded when they are first asked for."""
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self[piece] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Let go of pieces not asked for since the last time that there were too many."""
+        if len(self) > KNOWN_PIECES:
+            self.older = dict(self)
+            self.clear()
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes texts piece by piece and remembers the ids of pieces.
 
     For tokenizers that drop white space and never join characters across it,
-    such as those with word ends; there a word's ids are the same in every text.
+    nor letters and other signs except for apostrophes, such as those with word
+    ends; there a piece's ids are the same in every text.
     """
 
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
-
-    def _together(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word, encoded as one text and told apart by their places in it."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *[len(word) + 1 for word in words]])
-        places = np.array([start for start, _ in found.offsets], np.int64)
-        edges, ids = (np.searchsorted(places, starts) * 4).tolist(), np.array(found.ids, "<u4").tobytes()
-        return [ids[a:b] for a, b in zip(edges, edges[1:])]
+        self.known = PieceIds(self.tokenizer)
 
     def ids(self, text: str | None) -> np.ndarray:
         """Token ids of a text without special tokens; a null text is empty."""
-        words = (text or "").replace("\n", " ").split(" ")
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        if new := list(set(words).difference(self.known)):
-            self.known.update(zip(new, self._together(new)))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        self.known.forget()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, PIECE.findall(text or ""))), "<u4")
+
+
+def worker_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this Python worker, with all that it remembers from earlier tasks.
+
+    Every task gets this package's functions anew, so the encoder is kept at a
+    module that stays imported as long as the worker lives.
+    """
+    import tokenizers
+
+    kept = getattr(tokenizers, "_worker_encoder", None)
+    if kept is None or kept.vocabulary != vocabulary:
+        kept = tokenizers._worker_encoder = WordEncoder(vocabulary)
+    return kept
 
 
 def encoded(rows: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
@@ -67,7 +99,7 @@ def encoded(rows: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame
     held = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(held.value)
+        encoder = worker_encoder(held.value)
         for batch in batches:
             for start in range(0, len(batch), BATCH_TEXTS):
                 part = batch.slice(start, BATCH_TEXTS)

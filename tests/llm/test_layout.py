@@ -1,10 +1,12 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from premia.llm import token_store
 from premia.llm.mixture import mixed, mixture, source_targets
 from premia.llm.shards import shard_table, sharded
 from premia.llm.token_counts import token_counts
@@ -60,6 +62,18 @@ def test_stored_tokens_read_back(spark, tmp_path):
     assert [r.doc_id for r in read_tokens(spark, path, [3]).collect()] == [3]
 
 
+def test_pieces_encode_like_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_store, "KNOWN_PIECES", 5)
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    parts = ["it's", "'september", ".'s", "DON'T.", "a<|endoftext|>b", "<|", "e\u0301te", "ΑΣ", "İx", "x1y22", "...", "(a)-b", "É,é", "ª1",
+             "\t", "\u00a0", "\x85", "\r\n", "\n", " ", "", "日本a", "a\x00b", "ß?", "×2", "'", "\u0301", "ﬁn", "l'été", "~`{|}"]
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randint(1, 9)))
+        assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 @pytest.mark.parametrize("block", [1, 3, 4, 1000])
 def test_documents_across_blocks(spark, tmp_path, block):
     files = {"a.bin": [5, 6, 9, 9, 7, 9, 1, 2, 3, 4, 5, 6, 7, 8, 9], "b.bin": [1, 2, 3], "c.bin": [], "d.bin": [9]}
