@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.functions.dates import year_diff
@@ -20,19 +20,38 @@ def loss_ratios(renewals: DataFrame) -> DataFrame:
     Counts every typed renewal with a premium and a claims cost.  Null is a value
     of its own; a null segment counts under 'All' alone.  Values are added up
     before they are shuffled, so a policy with many renewals moves as few rows.
+    Policies are counted from one row each that lists the values they occur with.
     """
     rows = renewals.where("Premium IS NOT NULL AND Cost_claims_year IS NOT NULL").select(
         "*", F.year("Date_last_renewal").alias("Renewal_year"), year_diff("Date_last_renewal", "Date_birth").alias("Age"))
-    rows = with_overall(rows, segment_name(SEGMENT)).where("segment IS NOT NULL")
+    key = ["segment", "feature", "value"]
     values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in GROUPED_BY])
-    found = rows.select("segment", F.inline(values), "ID", "N_claims_year", "Premium", "Cost_claims_year").groupBy(
-        "segment", "feature", "value").agg(
-        F.count(F.lit(1)).alias("n_renewals"), F.count_distinct("ID").alias("n_policies"),
-        F.coalesce(F.sum("N_claims_year"), F.lit(0)).alias("n_claims"), F.sum("Premium").alias("premium"),
+    sums = with_overall(rows, segment_name(SEGMENT)).where("segment IS NOT NULL").select(
+        "segment", F.inline(values), "N_claims_year", "Premium", "Cost_claims_year").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_renewals"), F.sum("N_claims_year").alias("n_claims"), F.sum("Premium").alias("premium"),
         F.sum("Cost_claims_year").alias("claims_cost"))
+    found = sums.unionByName(policies_by_value(rows), allowMissingColumns=True).groupBy(*key).agg(
+        F.sum("n_renewals").alias("n_renewals"), F.coalesce(F.sum("n_policies"), F.lit(0)).alias("n_policies"),
+        F.coalesce(F.sum("n_claims"), F.lit(0)).alias("n_claims"), F.sum("premium").alias("premium"),
+        F.sum("claims_cost").alias("claims_cost"))
     return found.withColumn("loss_ratio", F.try_divide("claims_cost", "premium"))
 
 
+def policies_by_value(rows: DataFrame) -> DataFrame:
+    """(segment, feature, value, n_policies): distinct IDs, with 'All' for every segment together."""
+    pair = lambda c: F.struct(segment_name(SEGMENT).alias("segment"), F.col(c).cast("string").alias("value"))
+    policies = rows.where("ID IS NOT NULL").groupBy("ID").agg(*[F.collect_set(pair(c)).alias(c) for c in GROUPED_BY])
+
+    def counted(c: str) -> Column:
+        every = F.array_distinct(F.transform(c, lambda p: F.struct(F.lit("All").alias("segment"), p["value"].alias("value"))))
+        own = F.filter(c, lambda p: p["segment"].isNotNull())
+        return F.transform(F.concat(own, every), lambda p: F.struct(
+            p["segment"].alias("segment"), F.lit(c).alias("feature"), p["value"].alias("value")))
+
+    return policies.select(F.inline(F.flatten(F.array(*map(counted, GROUPED_BY))))).groupBy(
+        "segment", "feature", "value").agg(F.count(F.lit(1)).alias("n_policies"))
+
+
 def loss_ratio_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss ratios of all renewals with a valid date, each delivered line counted once."""
     return loss_ratios(kept_renewals(spark.read.parquet(renewals_path(data_dir))))
