@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.operators.smalltables import small_or_none
@@ -123,6 +123,16 @@ def records(lines: DataFrame, starts: DataFrame) -> DataFrame:
     return found.where(whole).select(*columns).unionByName(crossing.select(*columns))
 
 
+def field(name: str, layouts: list[list[str]]) -> Column:
+    """The column ``name`` of a parsed record, where its layout (counted from 1) has it."""
+    places = [(number, names.index(name)) for number, names in enumerate(layouts, 1) if name in names]
+    value = F.lit(None).cast("string")
+    for place in dict.fromkeys(place for _, place in places):
+        held = F.col("layout").isin([number for number, at in places if at == place])
+        value = F.when(held, F.col(f"parsed.c{place}")).otherwise(value)
+    return value
+
+
 def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ";") -> DataFrame:
     """``columns`` as text, with source_file and line_no, from files with a header line each.
 
@@ -141,12 +151,10 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str
         (F.col("line_no") > 1) & ~F.col("record").isin("", "\r"))
     options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "maxCharsPerColumn": "-1",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    text, fields = F.regexp_replace("record", "\r$", ""), F.lit(None)
-    for number, header in enumerate(headers, 1):
-        names = [name.strip('"') for name in header.removeprefix("\ufeff").rstrip("\r").split(sep)]
-        parsed = F.from_csv(text, ", ".join(f"c{i} string" for i in range(len(names))), options)
-        own = F.struct(*[(parsed[f"c{names.index(c)}"] if c in names else F.lit(None).cast("string")).alias(c) for c in columns])
-        fields = F.when(F.col("layout") == number, own).otherwise(fields)
-    if not headers:
-        fields = F.struct(*[F.lit(None).cast("string").alias(c) for c in columns])
-    return found.select(fields.alias("fields"), "source_file", "line_no").select("fields.*", "source_file", "line_no")
+    layouts = [[name.strip('"') for name in header.removeprefix("\ufeff").rstrip("\r").split(sep)] for header in headers]
+    width = max(map(len, layouts), default=1)
+    text = F.regexp_replace("record", "\r$", "")
+    # A step of its own: a field taken directly from from_csv would have the record parsed for it alone.
+    parsed = found.select(F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)), options).alias("parsed"),
+                          "layout", "source_file", "line_no")
+    return parsed.select(*[field(c, layouts).alias(c) for c in columns], "source_file", "line_no")

@@ -56,3 +56,11 @@ def test_one_file_is_read_by_many_tasks(spark, settings, tmp_path):
     settings.set("spark.sql.files.maxPartitionBytes", "2000b")
     assert spark.read.text(f"file://{tmp_path}").rdd.getNumPartitions() > 5
     assert read_delimited(spark, f"file://{tmp_path}", COLUMNS).count() == 400
+
+
+def test_a_record_is_parsed_once_for_all_its_fields(spark, tmp_path):
+    write(tmp_path / "a.csv", made_up_records(20, 4), [0, 1, 2], "\n")
+    write(tmp_path / "b.csv", made_up_records(20, 5), [2, 0, 1], "\n")
+    parses = [read_delimited(spark, f"file://{tmp_path}", columns)._jdf.queryExecution().optimizedPlan().toString().count("from_csv")
+              for columns in (COLUMNS[:1], COLUMNS)]
+    assert parses[0] == parses[1] > 0
